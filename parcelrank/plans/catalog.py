@@ -32,8 +32,12 @@ from parcelrank.operators.headers import binding_report, header_report
 from parcelrank.operators.managers import MANAGER_COLUMNS
 from parcelrank.operators.regions import load_regions
 from parcelrank.operators.scoring import SCORE_COLUMNS, portfolio_points, rate_quantile
+from parcelrank.plans import report as R
 from parcelrank.plans.job import ScoringJob
-from parcelrank.sources.tables import input_status, load_inputs, load_regions_table, read_raw, read_table
+from parcelrank.sources.files import join_path, scratch_root
+from parcelrank.sources.manifest import input_manifest as _manifest
+from parcelrank.streaming import violations as S
+from parcelrank.sources.tables import input_status, load_inputs, load_regions_table, locate_inputs, read_raw, read_table
 
 # Moment for the "scores as they stood" report: violation rows loaded after it are ignored.
 AS_OF_MOMENT = dt.datetime(2022, 1, 1, 0, 0, 0)
@@ -288,3 +292,83 @@ def manager_building_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_violation_rows(_table(spark, data_dir, "violations"))
+
+
+# ---- reports and provenance -------------------------------------------------------------------------
+
+
+def report_dir(spark: SparkSession, data_dir: str) -> str:
+    """Default report folder for a data folder: under the shared checkpoint root, one per source."""
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:16]
+    return join_path(scratch_root(spark), "parcelrank", "reports", tag)
+
+
+def full_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole job and write both reports; returns the scored managers as written."""
+    return R.full_report(spark, data_dir, output_dir or report_dir(spark, data_dir))
+
+
+def report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write both reports; returns (report, table_name, rows) of the eight written tables."""
+    return R.run_report(spark, data_dir, output_dir or report_dir(spark, data_dir))[1]
+
+
+def report_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = ScoringJob(spark, data_dir)
+    return R.report_notes(spark, job.inputs.paths, job.regions, job.cfg)
+
+
+def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _manifest(spark, locate_inputs(spark, data_dir))
+
+
+# ---- streaming --------------------------------------------------------------------------------------
+
+
+def violation_stream_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-parcel violation counts kept current by a stream over the violation files."""
+    state = state_dir or S.stream_state_dir(spark, "violation_stream_counts", data_dir)
+    return S.violation_stream_counts(spark, data_dir, state)
+
+
+def violation_window_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Monthly on-time violation counts per neighborhood, from the violation stream."""
+    state = state_dir or S.stream_state_dir(spark, "violation_window_counts", data_dir)
+    regions = load_regions(load_regions_table(spark, data_dir))
+    return S.violation_window_counts(spark, data_dir, _table(spark, data_dir, "lots"), regions, state)
+
+
+def streaming_manager_scores(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Manager scores republished after every violation micro-batch; returns the latest table."""
+    state = state_dir or S.stream_state_dir(spark, "streaming_manager_scores", data_dir)
+    return S.streaming_manager_scores(spark, data_dir, data_dir, state)
+
+
+# ---- estimates and networks -------------------------------------------------------------------------
+
+
+def approx_distinct_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelrank.operators.approx import approx_distinct_buildings as run
+
+    return run(ScoringJob(spark, data_dir).detail)
+
+
+def approx_managers_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelrank.operators.approx import approx_managers_per_zip as run
+
+    return run(ScoringJob(spark, data_dir).detail)
+
+
+def approx_violation_rate_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelrank.operators.approx import approx_rate_quantile
+
+    job = ScoringJob(spark, data_dir)
+    return approx_rate_quantile(job.managers_unranked, job.cfg.violation_quantile)
+
+
+def linked_manager_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelrank.operators.components import linked_manager_groups as run
+
+    return run(ScoringJob(spark, data_dir).detail)

@@ -419,6 +419,46 @@ STREAMING_MANAGER_SCORES_SQL = _with(
     "SELECT position, manager, buildings, violations, violation_score, total_score, tier FROM ranked_scores"
 )
 
+_CONTACT_COLUMNS = (
+    "registrationcontactid", "registrationid", "type", "contactdescription", "corporationname", "firstname",
+    "lastname", "businessaddress", "businesscity", "businesszip", "phone",
+)
+
+NULL_TOKEN_SCAN_SQL = "SELECT registrationcontactid, " + ", ".join(
+    f"{nt(c)} AS {c}" for c in _CONTACT_COLUMNS[1:]
+) + " FROM contacts"
+
+NORMALIZE_HEADERS_SQL = """
+SELECT table_name, CAST(column_index AS INTEGER) AS position, column_name AS source,
+       lower(trim(column_name)) AS normalized,
+       row_number() OVER (PARTITION BY table_name, lower(trim(column_name)) ORDER BY column_index) = 1 AS kept
+FROM duckdb_columns() WHERE table_name IN ('contacts', 'registrations', 'lots', 'violations')"""
+
+JOIN_DIAGNOSTICS_SQL = _with(
+    """
+SELECT 'registrations' AS side, bbl FROM (SELECT DISTINCT bbl FROM regs_p ORDER BY bbl LIMIT 5)
+UNION ALL SELECT 'lots' AS side, bbl FROM (SELECT DISTINCT bbl FROM lots_p ORDER BY bbl LIMIT 5)"""
+)
+
+LOAD_INPUTS_SQL = """
+SELECT 'contacts' AS input, true AS required, true AS present, (SELECT count(*) FROM contacts) AS rows
+UNION ALL SELECT 'registrations', true, true, (SELECT count(*) FROM registrations)
+UNION ALL SELECT 'lots', true, true, (SELECT count(*) FROM lots)
+UNION ALL SELECT 'violations', false, true, (SELECT count(*) FROM violations)"""
+
+REPORT_SINK_SQL = _with(
+    """
+SELECT report, table_name, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 'phase1' AS report, 'Data_Notes' AS table_name, 12 AS rows
+  UNION ALL SELECT 'phase1', 'Run_Log', 8
+  UNION ALL SELECT 'phase1', 'Ranked_Managers', (SELECT count(*) FROM mgr)
+  UNION ALL SELECT 'phase1', 'Raw_Buildings', (SELECT count(*) FROM detail)
+  UNION ALL SELECT 'phase2', 'Data_Notes', 12
+  UNION ALL SELECT 'phase2', 'Run_Log', 8
+  UNION ALL SELECT 'phase2', 'Ranked_Managers_Scored', (SELECT count(*) FROM mgr)
+  UNION ALL SELECT 'phase2', 'Raw_Buildings_Scored', (SELECT count(*) FROM detail))"""
+)
+
 # The statements tests compare with, by query name.
 REFERENCE_SQL: dict[str, str] = {
     "building_detail": BUILDING_DETAIL_SQL,
@@ -465,4 +505,10 @@ REFERENCE_SQL: dict[str, str] = {
     "violation_stream_counts": VIOLATION_STREAM_COUNTS_SQL,
     "violation_window_counts": VIOLATION_WINDOW_COUNTS_SQL,
     "streaming_manager_scores": STREAMING_MANAGER_SCORES_SQL,
+    "null_token_scan": NULL_TOKEN_SCAN_SQL,
+    "normalize_headers": NORMALIZE_HEADERS_SQL,
+    "join_diagnostics": JOIN_DIAGNOSTICS_SQL,
+    "load_inputs": LOAD_INPUTS_SQL,
+    "report_sink": REPORT_SINK_SQL,
+    "full_report": MANAGER_SCORES_SQL,
 }
