@@ -1,7 +1,8 @@
 """Column expressions of the scoring job (all Spark built-ins, no Python UDFs)."""
 
-from parcelrank.functions.keys import canonical_key, drop_float_suffix, key_from_parts, zero_fill
+from parcelrank.functions.keys import canonical_key, drop_float_suffix, key_from_digits, key_from_parts, zero_fill
 from parcelrank.functions.text import (
+    WHITESPACE_CHARS,
     WHITESPACE_CLASS,
     clean_text,
     collapse_ws,
@@ -13,6 +14,7 @@ from parcelrank.functions.text import (
 from parcelrank.functions.values import clean_zip, is_code, round_half_even, to_number
 
 __all__ = [
+    "WHITESPACE_CHARS",
     "WHITESPACE_CLASS",
     "canonical_key",
     "clean_text",
@@ -21,6 +23,7 @@ __all__ = [
     "drop_float_suffix",
     "is_code",
     "is_informative",
+    "key_from_digits",
     "key_from_parts",
     "normalize_name",
     "null_tokens_to_null",

@@ -1,7 +1,8 @@
 """Text cleaning expressions: missing-value tokens, whitespace, names.
 
 All functions map Columns to Columns built from Spark built-ins, so they stay
-inside whole-stage code generation.
+inside whole-stage code generation. Each input is referenced at most twice,
+so nesting the functions keeps expressions linear in size.
 """
 
 from __future__ import annotations
@@ -13,15 +14,11 @@ from pyspark.sql import functions as F
 
 from parcelrank.config import NULL_TOKENS
 
-# Every Unicode whitespace character (Python's str.isspace set): ASCII controls
-# tab..carriage return, the information separators 0x1C-0x1F, space, next line,
-# no-break space, ogham space, the en quad..hair space block, line and paragraph
-# separators, narrow no-break space, medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-_EDGE_WHITESPACE = f"\\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
+# Every character Python's str.isspace() accepts (the whitespace str.strip()
+# removes): tab..carriage return, the 0x1C-0x1F separators, space, next line,
+# no-break space and the other Unicode space separators up to U+3000.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in WHITESPACE_CHARS) + "]"
 
 
 def col_of(c: Column | str) -> Column:
@@ -36,7 +33,7 @@ def null_tokens_to_null(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) ->
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str, missing: str = "nan") -> Column:
@@ -59,5 +56,5 @@ def normalize_name(c: Column | str, missing: str = "nan") -> Column:
 
 def is_informative(c: Column | str, placeholders: Iterable[str] = ("nan", "none")) -> Column:
     """True for a stripped value that is non-empty and not a placeholder word in any case."""
-    s = strip_ws(col_of(c))
-    return s.isNotNull() & (s != "") & ~F.lower(s).isin(list(placeholders))
+    s = F.lower(strip_ws(col_of(c)))
+    return F.coalesce((s != "") & ~s.isin(list(placeholders)), F.lit(False))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelrank.operators.lineage import materialize
+from parcelrank.sources.files import remove_own_dir
 
 MAX_ROUNDS = 200
 
@@ -58,15 +59,21 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
 
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b`` (undirected).
     """
-    e = materialize(
-        edges.select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        ).filter(F.col("a") != F.col("b")).distinct()
+    spark = edges.sparkSession
+    e, path = materialize(
+        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .filter(F.col("a") != F.col("b"))
+        .distinct(),
+        "components",
     )
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = materialize(_small_star(materialize(_large_star(e))))
+        half, half_path = materialize(_large_star(e), "components")
+        e_next, next_path = materialize(_small_star(half), "components")
+        remove_own_dir(spark, half_path)
+        remove_own_dir(spark, path)
+        e, path = e_next, next_path
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return nodes.join(e.withColumnRenamed("a", "node"), "node", "left").select(

@@ -31,6 +31,18 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def valid_keys(key: Column) -> Column:
+    """Generator column: one row carrying ``key`` when it is non-null, no row otherwise.
+
+    Dropping invalid keys with ``filter(bbl IS NOT NULL)`` would let Catalyst
+    push the filter to the scan with the whole key expression inlined, so the
+    key is computed twice per row, and the combined predicate becomes a method
+    too large for the JIT. Emitting the key through a generator computes it
+    once; filters on it (including those inferred from joins) stay above.
+    """
+    return F.explode(F.array_compact(F.array(key)))
+
+
 def parcel_key_column(df: DataFrame, table: str) -> Column | None:
     """The key expression a (header-normalized) table's header selects, or None."""
     b = bind_parcel_key(df.columns)
@@ -67,12 +79,12 @@ def prepare_lots(lots: DataFrame) -> DataFrame:
     y = binding("lots", cols, "yearbuilt")
     lu = binding("lots", cols, "landuse")
     return df.select(
-        bbl.alias("bbl"),
+        valid_keys(bbl).alias("bbl"),
         clean_zip(_c(z)).alias("zipcode"),
         to_number(_c(u)).alias("unitsres"),
         (to_number(_c(y.sources[0])) if y.sources else F.lit(None).cast("double")).alias("yearbuilt"),
         (_c(lu.sources[0]) if lu.sources else F.lit(None).cast("string")).alias("landuse"),
-    ).filter(F.col("bbl").isNotNull())
+    )
 
 
 def prepare_registrations(registrations: DataFrame) -> DataFrame:
@@ -82,7 +94,7 @@ def prepare_registrations(registrations: DataFrame) -> DataFrame:
     key = parcel_key_column(df, "registrations")
     if key is None:
         binding("registrations", df.columns, "bbl")
-    return df.select(_c(rid).alias("registrationid"), key.alias("bbl")).filter(F.col("bbl").isNotNull())
+    return df.select(_c(rid).alias("registrationid"), valid_keys(key).alias("bbl"))
 
 
 def prepare_contacts(contacts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -124,4 +136,4 @@ def prepare_violations(violations: DataFrame | None) -> DataFrame | None:
     key = parcel_key_column(df, "violations")
     if key is None:
         return df.withColumn("bbl", F.lit(None).cast("string")).filter(F.lit(False))
-    return df.withColumn("bbl", key).filter(F.col("bbl").isNotNull())
+    return df.select(*[_c(c) for c in df.columns if c != "bbl"], valid_keys(key).alias("bbl"))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from parcelrank.sources.files import ensure_checkpoint_dir
+from parcelrank.sources.files import new_scratch_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and save it to the shared checkpoint folder (reliable checkpoint).
+def materialize(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh folder under the shared checkpoint directory and read it back.
 
-    The data is cached while the checkpoint is written so the plan runs once;
-    the returned DataFrame reads the saved files, so a lost executor re-reads
-    them instead of re-running the whole lineage.
+    The plan runs once; the returned DataFrame reads the saved files, so a
+    lost executor re-reads them instead of re-running the whole lineage.
+    Returns the DataFrame and the folder (which the caller may remove once
+    nothing reads it any more).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path), path

@@ -17,26 +17,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelrank.sources.files import ensure_checkpoint_dir
+from parcelrank.sources.files import new_scratch_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def add_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order)."""
+    """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order).
+
+    The sorted rows are written once, with their partition index and their
+    monotonically increasing id (whose low bits count rows within the
+    partition), to a fresh folder under the shared checkpoint directory. The
+    saved ids fix every row's place, so the per-partition counts and the
+    positions read back consistently even if tasks are retried.
+    """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ordered = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fixed = ordered.checkpoint(eager=True)
-    finally:
-        ordered.unpersist()
-    tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sizes = {r["_pid"]: r["count"] for r in tagged.groupBy("_pid").count().collect()}
+    path = new_scratch_dir(spark, "ranked")
+    (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .write.parquet(path)
+    )
+    saved = spark.read.parquet(path)
+    sizes = {r["_pid"]: r["count"] for r in saved.groupBy("_pid").count().collect()}
     n_parts = (max(sizes) + 1) if sizes else 1
     offsets, acc = [], 0
     for pid in range(n_parts):
@@ -44,7 +51,7 @@ def add_position(df: DataFrame, order: Sequence[Column], name: str = "position")
         acc += sizes.get(pid, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
-    return tagged.withColumn(name, (offset + local + 1).cast("int")).drop("_pid", "_mid")
+    return saved.withColumn(name, (offset + local + 1).cast("int")).drop("_pid", "_mid")
 
 
 def top_k_per_group(
