@@ -98,6 +98,14 @@ INPUT_FILE_CANDIDATES: dict[str, tuple[str, ...]] = {
 }
 REGIONS_FILE_CANDIDATES: tuple[str, ...] = ("neighborhood_zips.parquet", "neighborhood_zips.csv")
 
+# Target neighborhoods used when a data folder has no neighborhood list:
+# (label, name, ZIP codes).
+DEFAULT_REGIONS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
+    ("UES", "Upper East Side (Manhattan)", ("10021", "10028", "10075")),
+    ("BAY_RIDGE", "Bay Ridge (Brooklyn)", ("11209",)),
+    ("FH_REGO", "Forest Hills / Rego Park (Queens)", ("11375", "11374")),
+)
+
 # Display labels of the ranked-manager columns, for reports meant for people.
 DISPLAY_LABELS: dict[str, str] = {
     "manager": "Managing Agent Name",

@@ -103,6 +103,8 @@ def prepare_contacts(contacts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -
     Name, address and phone are cleaned (missing -> ``nan``, stripped); an absent
     address or phone column gives ``''``. All other columns pass through; one
     named like a lot or detail field is renamed with a ``contact_`` prefix.
+    Without a ``registrationcontactid`` column, rows get one in file order; it
+    orders a manager's contacts when picking the first address and phone.
     """
     df = normalize_headers(contacts)
     cols = df.columns
@@ -122,6 +124,10 @@ def prepare_contacts(contacts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -
         if c in bound:
             continue
         out.append(_c(c).alias(f"contact_{c}" if c in reserved else c))
+    if cfg.contact_order_column not in cols:
+        # No contact id: number rows in file order at the scan, before any shuffle
+        # (a multi-line CSV file is read by one task, so the ids follow the file).
+        out.append(F.monotonically_increasing_id().alias(cfg.contact_order_column))
     return df.select(*out)
 
 

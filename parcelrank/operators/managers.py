@@ -79,10 +79,12 @@ def manager_summary(detail: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> D
     )
 
 
-SIZE_ORDER = (F.col("buildings").desc(), F.col("total_units").desc(), F.col("manager").asc())
+def size_order() -> list[Column]:
+    """buildings desc, total_units desc, manager ascending (code point order)."""
+    return [F.col("buildings").desc(), F.col("total_units").desc(), F.col("manager").asc()]
 
 
 def rank_by_size(managers: DataFrame) -> DataFrame:
     """position 1.. by buildings desc, total_units desc, manager (code point order)."""
-    ranked = add_position(managers, SIZE_ORDER)
+    ranked = add_position(managers, size_order())
     return ranked.select("position", *[c for c in ranked.columns if c != "position"])

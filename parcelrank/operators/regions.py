@@ -42,6 +42,17 @@ class Regions:
         return "; ".join(f"{r}: {', '.join(zs)}" for r, zs in self.zips_by_region())
 
 
+def default_regions() -> Regions:
+    """The built-in target neighborhoods."""
+    from parcelrank.config import DEFAULT_REGIONS
+
+    pairs: dict[str, str] = {}
+    for _, name, zips in DEFAULT_REGIONS:
+        for z in zips:
+            pairs.setdefault(z, name)
+    return Regions(tuple(pairs.items()), tuple(name for _, name, _ in DEFAULT_REGIONS))
+
+
 def load_regions(table: DataFrame, max_rows: int = MAX_REGION_ROWS) -> Regions:
     """Read the (zipcode, name) list in table order, after checking its size bound."""
     t = table.select(F.col("zipcode").cast("string"), F.col("name").cast("string"))

@@ -11,12 +11,14 @@ from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.operators.ranking import add_position
 
 SCORE_COLUMNS = ("violation_score", "revenue_score", "density_score", "total_score", "tier")
-SCORE_ORDER = (
-    F.col("total_score").desc(),
-    F.col("buildings").desc(),
-    F.col("total_units").desc(),
-    F.col("manager").asc(),
-)
+def score_order() -> list[Column]:
+    """total_score, buildings, total_units descending, then manager (code point order)."""
+    return [
+        F.col("total_score").desc(),
+        F.col("buildings").desc(),
+        F.col("total_units").desc(),
+        F.col("manager").asc(),
+    ]
 
 
 def violation_rate() -> Column:
@@ -97,5 +99,5 @@ def tier_of(score: Column, cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
 
 def rank_by_score(scored: DataFrame) -> DataFrame:
     """position 1.. by total_score, buildings, total_units (desc), then manager."""
-    ranked = add_position(scored.drop("position"), SCORE_ORDER)
+    ranked = add_position(scored.drop("position"), score_order())
     return ranked.select("position", *[c for c in ranked.columns if c != "position"])

@@ -17,9 +17,9 @@ from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.operators import buildings as B
 from parcelrank.operators import conform as P
 from parcelrank.operators.managers import manager_summary, rank_by_size
-from parcelrank.operators.regions import Regions, load_regions
+from parcelrank.operators.regions import Regions, default_regions, load_regions
 from parcelrank.operators.scoring import quantile_value, rank_by_score, score_managers
-from parcelrank.sources.tables import InputTables, load_inputs, load_regions_table
+from parcelrank.sources.tables import InputTables, MissingInputError, load_inputs, load_regions_table
 
 
 class ScoringJob:
@@ -52,7 +52,11 @@ class ScoringJob:
     def regions(self) -> Regions:
         if self._regions is not None:
             return self._regions
-        return load_regions(load_regions_table(self.spark, self.data_dir))
+        try:
+            table = load_regions_table(self.spark, self.data_dir)
+        except MissingInputError:
+            return default_regions()
+        return load_regions(table)
 
     @cached_property
     def contacts(self) -> DataFrame:
