@@ -1,6 +1,7 @@
 """Command line: run the scoring job on a data folder and write both reports.
 
     python -m parcelrank --data-dir DATA --output-dir OUT [--master local[8]] [--format parquet|csv]
+                         [--checkpoint-dir SHARED_FOLDER]
 """
 
 from __future__ import annotations
@@ -17,8 +18,16 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--output-dir", required=True, help="folder receiving phase1/ and phase2/")
     ap.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     ap.add_argument("--format", default="parquet", choices=("parquet", "csv"))
+    ap.add_argument(
+        "--checkpoint-dir",
+        default=None,
+        help="shared folder for intermediate tables, used only when the session sets no spark.checkpoint.dir",
+    )
     args = ap.parse_args(argv)
     spark = build_session(args.master)
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
+        if args.checkpoint_dir:
+            spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     scores, written = run_report(spark, args.data_dir, args.output_dir, fmt=args.format)
     for r in written.collect():
         print(f"{r['report']}/{r['table_name']}: {r['rows']} rows")

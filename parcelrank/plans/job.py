@@ -104,7 +104,12 @@ class ScoringJob:
 
     @cached_property
     def managers(self) -> DataFrame:
-        return rank_by_size(self.managers_unranked)
+        """Ranked managers. Ranking writes the table, so a non-empty result already proves the
+        parcel join matched; only an empty one pays for the full join check (which then fails)."""
+        ranked = rank_by_size(manager_summary(self.detail_unchecked, self.cfg))
+        if ranked.isEmpty():
+            self.check_join()
+        return ranked
 
     @cached_property
     def p75(self) -> float:

@@ -17,6 +17,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Month boundaries of timestamps are computed in UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
+    # No web UI: batch jobs are watched through explain() and the event log.
+    "spark.ui.enabled": "false",
 }
 
 
