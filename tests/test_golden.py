@@ -11,6 +11,7 @@ import pytest
 
 from parcelrank.operators.buildings import EmptyParcelJoinError
 from parcelrank.operators.headers import MissingColumnError
+from parcelrank.plans import catalog
 from parcelrank.plans.report import run_report
 from parcelrank.sources.tables import MissingInputError
 
@@ -196,3 +197,18 @@ def test_contact_column_named_like_lot_field(spark, tmp_folder):
     assert _rows(scores) == EXPECTED
     detail = spark.read.parquet(os.path.join(out, "phase1", "Raw_Buildings"))
     assert detail.count() == 12
+
+
+def test_ranked_managers_fail_on_empty_parcel_join(spark, tmp_folder):
+    lines = LOTS.splitlines()
+    lots = "\n".join([lines[0]] + ["MN" + ln[1:] for ln in lines[1:]]) + "\n"
+    write_inputs(tmp_folder, lots=lots)
+    with pytest.raises(EmptyParcelJoinError):
+        catalog.manager_scores(spark, tmp_folder)
+
+
+def test_ranked_managers_empty_without_target_lots(spark, tmp_folder):
+    lines = LOTS.splitlines()
+    lots = "\n".join([lines[0]] + [ln.replace(",1002", ",1045").replace(",1137", ",1045").replace(",1120", ",1045") for ln in lines[1:]]) + "\n"
+    write_inputs(tmp_folder, lots=lots)
+    assert catalog.manager_summary(spark, tmp_folder).count() == 0
