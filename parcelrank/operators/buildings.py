@@ -14,7 +14,8 @@ Plan shape (all equi-joins, declared so Catalyst and AQE choose the strategy):
   registrations that reach a target parcel are shuffled against contacts.
 * The per-(name, ZIP) distinct-building count is an aggregate joined back, not
   a window: a window would put a hot name (e.g. every nameless contact) in one
-  task, while the aggregate splits it by ``bbl`` first.
+  task, while the aggregate splits it by ``bbl`` first. The joined rows can be
+  saved once so the aggregate and the join-back do not each re-run the joins.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.functions import is_code, normalize_name
+from parcelrank.operators.lineage import materialize
 from parcelrank.operators.regions import Regions
 
 DETAIL_COLUMNS = (
@@ -69,21 +71,15 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str) -> Da
     return left.join(r, left[key].eqNullSafe(r["_rkey"]), how).drop("_rkey")
 
 
-def building_detail(
+def matched_rows(
     contacts_prepared: DataFrame,
     registrations_prepared: DataFrame,
     lots_prepared: DataFrame,
     counts: DataFrame | None,
     regions: Regions,
     cfg: ScoringConfig = DEFAULT_CONFIG,
-    extra_contact_columns: bool = False,
 ) -> DataFrame:
-    """One row per contact x matching registration x matching target parcel row.
-
-    Repeats are never removed: a contact listed twice, a registration filed
-    twice or a parcel row exported twice each multiply rows, and the manager
-    totals count them that way.
-    """
+    """Contact x registration x target parcel rows with region, violation count and mixed-use flag."""
     lots_t = target_lots(lots_prepared, regions, cfg)
     reg_lots = registrations_prepared.select("registrationid", "bbl").join(lots_t, "bbl", "inner")
     if counts is None:
@@ -93,12 +89,42 @@ def building_detail(
             "violation_count", F.coalesce(F.col("violation_count"), F.lit(0)).cast("bigint")
         )
     rows = _null_safe_join(contacts_prepared, reg_lots, "registrationid", "inner")
-    rows = rows.withColumn("mixed_use_flag", is_code(F.col("landuse"), cfg.mixed_use_code))
+    return rows.withColumn("mixed_use_flag", is_code(F.col("landuse"), cfg.mixed_use_code))
+
 
+def add_density(rows: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add zip_buildings (distinct parcels of the row's name in its ZIP), density_flag and the grouping name."""
     density = rows.groupBy("managing_agent", "zipcode").agg(F.count_distinct("bbl").alias("zip_buildings"))
     rows = rows.join(density, ["managing_agent", "zipcode"], "inner")
     rows = rows.withColumn("density_flag", F.col("zip_buildings") >= cfg.density_min_buildings)
-    rows = rows.withColumn("managing_agent_norm", normalize_name(F.col("managing_agent"), cfg.missing_text))
+    return rows.withColumn("managing_agent_norm", normalize_name(F.col("managing_agent"), cfg.missing_text))
+
+
+def building_detail(
+    contacts_prepared: DataFrame,
+    registrations_prepared: DataFrame,
+    lots_prepared: DataFrame,
+    counts: DataFrame | None,
+    regions: Regions,
+    cfg: ScoringConfig = DEFAULT_CONFIG,
+    extra_contact_columns: bool = False,
+    save_matched_rows: bool = False,
+) -> DataFrame:
+    """One row per contact x matching registration x matching target parcel row.
+
+    Repeats are never removed: a contact listed twice, a registration filed
+    twice or a parcel row exported twice each multiply rows, and the manager
+    totals count them that way.
+
+    The density count and the rows it annotates come from the same joined
+    rows. With ``save_matched_rows`` those rows are written once to the shared
+    checkpoint folder and both read the table, so the three-way join runs
+    once instead of once per branch (and an executor loss re-reads the table).
+    """
+    rows = matched_rows(contacts_prepared, registrations_prepared, lots_prepared, counts, regions, cfg)
+    if save_matched_rows:
+        rows, _ = materialize(rows, "matched-rows")
+    rows = add_density(rows, cfg)
 
     cols = [c for c in DETAIL_COLUMNS if c in rows.columns]
     if extra_contact_columns:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
+from parcelrank.functions import normalize_name
 from parcelrank.operators import buildings as B
 from parcelrank.operators import conform as P
 from parcelrank.operators.managers import manager_summary, rank_by_size
@@ -95,6 +96,23 @@ class ScoringJob:
     @cached_property
     def detail_unchecked(self) -> DataFrame:
         return B.building_detail(
+            self.contacts,
+            self.registrations,
+            self.lots,
+            self.violation_counts,
+            self.regions,
+            self.cfg,
+            save_matched_rows=True,
+        )
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        """The joined rows the detail is made of, before the density columns (lazy, not saved).
+
+        The density join neither drops nor repeats a row, so counts over these
+        rows equal counts over the detail, without planning the density branch.
+        """
+        return B.matched_rows(
             self.contacts, self.registrations, self.lots, self.violation_counts, self.regions, self.cfg
         )
 
@@ -127,7 +145,11 @@ class ScoringJob:
 
         Built as one plan; pass already-materialized ``detail``/``managers`` to count those instead.
         """
-        detail = detail if detail is not None else self.detail
+        if detail is None:
+            self.check_join()
+            detail = self.matched.withColumn(
+                "managing_agent_norm", normalize_name(F.col("managing_agent"), self.cfg.missing_text)
+            )
         raw = []
         for name in ("contacts", "registrations", "lots", "violations"):
             df = self.inputs.table(name)

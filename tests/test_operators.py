@@ -138,9 +138,11 @@ def _plan(df) -> str:
 def test_plans_have_no_python_and_filter_lots_before_joins(spark, small_dir):
     job = ScoringJob(spark, small_dir)
     detail = job.detail_unchecked
-    text = detail._jdf.queryExecution().optimizedPlan().toString()
     assert "BatchEvalPython" not in _plan(detail) and "ArrowEvalPython" not in _plan(detail)
+    # The detail reads the saved joined rows: its only join is the density join-back.
+    assert detail._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     # The ZIP filter is evaluated on the parcel side, below the first join.
+    text = job.matched._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.find("Join ")
     zip_filter_at = text.find("IN (10021")
     assert zip_filter_at > join_at > -1
