@@ -119,6 +119,16 @@ def test_quantile_examples(spark):
     assert tuple(rate_quantile(none).first()) == (0, 0.0)
 
 
+def test_quantile_by_sort_matches_single_aggregate(spark, small_dir):
+    # The sorted-rank path (used above the single-task bound) gives the same value, ties included.
+    four = spark.createDataFrame([(0, 1), (1, 1), (2, 1), (10, 1)], "violations long, buildings long")
+    assert rate_quantile(four, single_task_max=0).first()["p75"] == 4.0
+    ties = spark.createDataFrame([(2, 1)] * 7 + [(0, 0), (9, 3)], "violations long, buildings long")
+    assert tuple(rate_quantile(ties, single_task_max=0).first()) == tuple(rate_quantile(ties).first())
+    managers = ScoringJob(spark, small_dir).managers_unranked
+    assert tuple(rate_quantile(managers, single_task_max=0).first()) == tuple(rate_quantile(managers).first())
+
+
 def test_results_do_not_depend_on_partition_count(spark, small_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
