@@ -290,6 +290,14 @@ def manager_building_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.manager_building_links(ScoringJob(spark, data_dir).detail)
 
 
+def violation_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each manager's target buildings by hazard class (A, B, C, I, other) and open status."""
+    from parcelrank.operators.compliance import violation_class_mix as run
+
+    job = ScoringJob(spark, data_dir)
+    return run(job.detail, job.violations)
+
+
 def late_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_violation_rows(_table(spark, data_dir, "violations"))
 

@@ -397,6 +397,33 @@ SELECT managing_agent_norm AS manager, bbl, count(*) AS rows, count(DISTINCT reg
 FROM detail GROUP BY 1, 2"""
 )
 
+VIOLATION_CLASS_MIX_SQL = _with(
+    f"""
+, vcls AS (
+  SELECT * FROM (
+    SELECT {parts_key(nt('boro'), nt('block'), nt('lot'))} AS bbl,
+           upper({strip(nt('class'))}) AS cls, lower({strip(nt('violationstatus'))}) AS st
+    FROM violations)
+  WHERE bbl IS NOT NULL),
+pc AS (
+  SELECT bbl, count(*) AS violations,
+         count_if(cls = 'A') AS class_a, count_if(cls = 'B') AS class_b,
+         count_if(cls = 'C') AS class_c, count_if(cls = 'I') AS class_i,
+         count_if(cls IS NULL OR cls NOT IN ('A', 'B', 'C', 'I')) AS class_other,
+         count_if(st = 'open') AS open_violations
+  FROM vcls GROUP BY bbl),
+links AS (SELECT managing_agent_norm AS manager, bbl, count(*) AS n FROM detail GROUP BY 1, 2)
+SELECT manager,
+       CAST(sum(n * coalesce(violations, 0)) AS BIGINT) AS violations,
+       CAST(sum(n * coalesce(class_a, 0)) AS BIGINT) AS class_a,
+       CAST(sum(n * coalesce(class_b, 0)) AS BIGINT) AS class_b,
+       CAST(sum(n * coalesce(class_c, 0)) AS BIGINT) AS class_c,
+       CAST(sum(n * coalesce(class_i, 0)) AS BIGINT) AS class_i,
+       CAST(sum(n * coalesce(class_other, 0)) AS BIGINT) AS class_other,
+       CAST(sum(n * coalesce(open_violations, 0)) AS BIGINT) AS open_violations
+FROM links LEFT JOIN pc USING (bbl) GROUP BY manager"""
+)
+
 LATE_VIOLATION_ROWS_SQL = """
 SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month, count(*) AS rows,
        CAST(count_if(inspectiondate IS NOT NULL AND loaded_at > inspectiondate + INTERVAL 90 DAY) AS BIGINT) AS late_rows,
@@ -501,6 +528,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_violation_buildings": TOP_VIOLATION_BUILDINGS_SQL,
     "building_prospects": BUILDING_PROSPECTS_SQL,
     "manager_building_links": MANAGER_BUILDING_LINKS_SQL,
+    "violation_class_mix": VIOLATION_CLASS_MIX_SQL,
     "late_violation_rows": LATE_VIOLATION_ROWS_SQL,
     "violation_stream_counts": VIOLATION_STREAM_COUNTS_SQL,
     "violation_window_counts": VIOLATION_WINDOW_COUNTS_SQL,

@@ -158,3 +158,30 @@ def test_plans_have_no_python_and_filter_lots_before_joins(spark, small_dir):
     assert zip_filter_at > join_at > -1
     scan = job.violation_counts._jdf.queryExecution().executedPlan().toString()
     assert "novdescription" not in scan
+
+
+def test_class_mix_adds_up_to_manager_violations(spark, small_dir):
+    from parcelrank.operators.compliance import violation_class_mix
+
+    job = ScoringJob(spark, small_dir)
+    mix = {r.manager: r for r in violation_class_mix(job.detail, job.violations).collect()}
+    totals = {r.manager: r.violations for r in job.managers.select("manager", "violations").collect()}
+    assert mix.keys() == totals.keys()
+    for m, r in mix.items():
+        assert r.violations == totals[m] == r.class_a + r.class_b + r.class_c + r.class_i + r.class_other
+        assert 0 <= r.open_violations <= r.violations
+
+
+def test_class_mix_odd_values(spark):
+    from parcelrank.operators.compliance import violation_class_mix
+
+    # Made-up rows: two detail rows of manager M on parcel P1, one row of N on P2.
+    detail = spark.createDataFrame(
+        [("M", "P1"), ("M", "P1"), ("N", "P2")], "managing_agent_norm string, bbl string"
+    )
+    violations = spark.createDataFrame(
+        [("P1", " c ", " OPEN"), ("P1", "A", "Close"), ("P1", None, None), ("P2", "x", "open"), ("P3", "B", "Open")],
+        "bbl string, class string, violationstatus string",
+    )
+    got = {tuple(r) for r in violation_class_mix(detail, violations).collect()}
+    assert got == {("M", 6, 2, 0, 2, 0, 2, 2), ("N", 1, 0, 0, 0, 0, 1, 1)}
