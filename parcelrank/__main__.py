@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 
 from parcelrank.plans.report import run_report
-from parcelrank.session import build_session
+from parcelrank.session import build_session, size_shuffles_for_input
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
         if args.checkpoint_dir:
             spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    size_shuffles_for_input(spark, args.data_dir)
     scores, written = run_report(spark, args.data_dir, args.output_dir, fmt=args.format)
     for r in written.collect():
         print(f"{r['report']}/{r['table_name']}: {r['rows']} rows")
