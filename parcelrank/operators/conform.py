@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.functions import canonical_key, clean_text, clean_zip, key_from_parts, to_number
-from parcelrank.operators.headers import bind_parcel_key, binding, normalize_headers
+from parcelrank.operators.headers import MissingColumnError, bind_parcel_key, binding, normalize_headers
 
 # Columns the lot side contributes to the building detail; a contact column of
 # the same name is renamed with a contact_ prefix.
@@ -87,14 +87,20 @@ def prepare_lots(lots: DataFrame) -> DataFrame:
     )
 
 
-def prepare_registrations(registrations: DataFrame) -> DataFrame:
-    """registrationid (stored text) and canonical bbl; rows with an invalid key drop."""
+def prepare_registrations(registrations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """registrationid (stored text) and canonical bbl; rows with an invalid key drop.
+
+    ``keep`` names further (normalized) columns to carry along, such as the filing date.
+    """
     df = normalize_headers(registrations)
     rid = binding("registrations", df.columns, "registrationid").sources[0]
     key = parcel_key_column(df, "registrations")
     if key is None:
         binding("registrations", df.columns, "bbl")
-    return df.select(_c(rid).alias("registrationid"), valid_keys(key).alias("bbl"))
+    missing = [k for k in keep if k not in df.columns]
+    if missing:
+        raise MissingColumnError(f"registrations has no column {', '.join(missing)}")
+    return df.select(_c(rid).alias("registrationid"), *[_c(k) for k in keep], valid_keys(key).alias("bbl"))
 
 
 def prepare_contacts(contacts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

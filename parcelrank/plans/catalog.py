@@ -298,6 +298,15 @@ def violation_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(job.detail, job.violations)
 
 
+def manager_portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manager's distinct target buildings at the end of every year, from registration filing dates."""
+    from parcelrank.operators.history import FILING_DATE_COLUMN, portfolio_history
+
+    job = ScoringJob(spark, data_dir)
+    filings = P.prepare_registrations(job.inputs.registrations, keep=(FILING_DATE_COLUMN,))
+    return portfolio_history(job.contacts, filings, job.lots, job.regions, job.cfg)
+
+
 def late_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_violation_rows(_table(spark, data_dir, "violations"))
 

@@ -424,6 +424,26 @@ SELECT manager,
 FROM links LEFT JOIN pc USING (bbl) GROUP BY manager"""
 )
 
+MANAGER_PORTFOLIO_HISTORY_SQL = _with(
+    f"""
+, regs_d AS (
+  SELECT * FROM (
+    SELECT {nt('registrationid')} AS registrationid, {canon(nt('bbl'))} AS bbl, year(lastregistrationdate) AS y
+    FROM registrations)
+  WHERE bbl IS NOT NULL AND y IS NOT NULL),
+fy AS (SELECT registrationid, bbl, min(y) AS y FROM regs_d GROUP BY 1, 2),
+names AS (SELECT DISTINCT registrationid, {collapse('managing_agent')} AS manager FROM contacts_p),
+pairs AS (
+  SELECT n.manager, f.bbl, min(f.y) AS first_year
+  FROM names n JOIN fy f ON n.registrationid IS NOT DISTINCT FROM f.registrationid
+  WHERE f.bbl IN (SELECT bbl FROM target) GROUP BY 1, 2),
+mx AS (SELECT max(y) AS m FROM regs_d),
+ex AS (SELECT manager, first_year, unnest(range(first_year, m + 1)) AS year FROM pairs, mx)
+SELECT manager, CAST(year AS INTEGER) AS year, count(*) AS buildings,
+       CAST(count_if(first_year = year) AS BIGINT) AS added
+FROM ex GROUP BY 1, 2"""
+)
+
 LATE_VIOLATION_ROWS_SQL = """
 SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month, count(*) AS rows,
        CAST(count_if(inspectiondate IS NOT NULL AND loaded_at > inspectiondate + INTERVAL 90 DAY) AS BIGINT) AS late_rows,
@@ -529,6 +549,7 @@ REFERENCE_SQL: dict[str, str] = {
     "building_prospects": BUILDING_PROSPECTS_SQL,
     "manager_building_links": MANAGER_BUILDING_LINKS_SQL,
     "violation_class_mix": VIOLATION_CLASS_MIX_SQL,
+    "manager_portfolio_history": MANAGER_PORTFOLIO_HISTORY_SQL,
     "late_violation_rows": LATE_VIOLATION_ROWS_SQL,
     "violation_stream_counts": VIOLATION_STREAM_COUNTS_SQL,
     "violation_window_counts": VIOLATION_WINDOW_COUNTS_SQL,

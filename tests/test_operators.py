@@ -185,3 +185,40 @@ def test_class_mix_odd_values(spark):
     )
     got = {tuple(r) for r in violation_class_mix(detail, violations).collect()}
     assert got == {("M", 6, 2, 0, 2, 0, 2, 2), ("N", 1, 0, 0, 0, 0, 1, 1)}
+
+
+def test_portfolio_history_small_example(spark):
+    import datetime as dt
+
+    from parcelrank.operators.history import portfolio_history
+    from parcelrank.operators.regions import default_regions
+
+    # Made-up rows: ACME reaches P1 (filed 2020, re-filed 2022) and P2 (2022); P3 is outside the
+    # target ZIPs; the contact without a registration id reaches P2 through a filing without an id.
+    contacts = spark.createDataFrame(
+        [("R1", "ACME"), ("R1", "ACME"), ("R2", "ACME"), (None, "NOID")], "registrationid string, managing_agent string"
+    )
+    d = dt.datetime
+    filings = spark.createDataFrame(
+        [
+            ("R1", "1000010001", d(2020, 5, 1)),
+            ("R1", "1000010001", d(2022, 1, 3)),
+            ("R2", "1000020002", d(2022, 7, 9)),
+            ("R1", "1000030003", d(2021, 2, 2)),
+            (None, "1000020002", d(2023, 3, 4)),
+            (None, "1000010001", None),
+        ],
+        "registrationid string, bbl string, lastregistrationdate timestamp",
+    )
+    lots = spark.createDataFrame(
+        [("1000010001", "10021", 30.0), ("1000020002", "10028", 50.0), ("1000030003", "99999", 30.0)],
+        "bbl string, zipcode string, unitsres double",
+    )
+    got = {tuple(r) for r in portfolio_history(contacts, filings, lots, default_regions()).collect()}
+    assert got == {
+        ("ACME", 2020, 1, 1),
+        ("ACME", 2021, 1, 0),
+        ("ACME", 2022, 2, 1),
+        ("ACME", 2023, 2, 0),
+        ("NOID", 2023, 1, 1),
+    }
