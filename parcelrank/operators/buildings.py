@@ -109,6 +109,7 @@ def building_detail(
     cfg: ScoringConfig = DEFAULT_CONFIG,
     extra_contact_columns: bool = False,
     save_matched_rows: bool = False,
+    saved_folders: list[str] | None = None,
 ) -> DataFrame:
     """One row per contact x matching registration x matching target parcel row.
 
@@ -120,10 +121,14 @@ def building_detail(
     rows. With ``save_matched_rows`` those rows are written once to the shared
     checkpoint folder and both read the table, so the three-way join runs
     once instead of once per branch (and an executor loss re-reads the table).
+    The folder written is appended to ``saved_folders`` when one is given, so
+    the caller can remove it once nothing reads the detail any more.
     """
     rows = matched_rows(contacts_prepared, registrations_prepared, lots_prepared, counts, regions, cfg)
     if save_matched_rows:
-        rows, _ = materialize(rows, "matched-rows")
+        rows, path = materialize(rows, "matched-rows")
+        if saved_folders is not None:
+            saved_folders.append(path)
     rows = add_density(rows, cfg)
 
     cols = [c for c in DETAIL_COLUMNS if c in rows.columns]

@@ -48,6 +48,8 @@ class ScoringJob:
         self._regions = regions
         self.with_violations = with_violations
         self.violations_filter = violations_filter
+        # Folders this job wrote under the checkpoint directory for its own stages.
+        self.saved_folders: list[str] = []
 
     @cached_property
     def regions(self) -> Regions:
@@ -103,6 +105,7 @@ class ScoringJob:
             self.regions,
             self.cfg,
             save_matched_rows=True,
+            saved_folders=self.saved_folders,
         )
 
     @cached_property

@@ -7,13 +7,14 @@ the output of exactly one complete run:
    table, or naming an unresolvable required field).
 2. Count the join stages from per-key aggregates; an empty parcel join stops
    the run with key samples from both sides.
-3. Materialize the building detail once, as a table in a fresh folder under
-   the shared checkpoint directory; managers, scores and counts read it back,
-   so nothing is recomputed and lineage is cut (an executor loss re-reads the
-   table instead of re-running the joins).
+3. Save the joined building rows once, then the building detail once, as
+   tables in fresh folders under the shared checkpoint directory; managers,
+   scores, counts and both report copies read the detail back, so neither the
+   joins nor the density aggregate run twice and lineage is cut (an executor
+   loss re-reads a table instead of re-running the joins).
 4. Only when every table is computed, overwrite the eight report tables.
    A rerun recomputes and overwrites all eight, so the final state is always
-   one run's output. The scratch folder this run created is removed at the end.
+   one run's output. The folders this run created are removed at the end.
 """
 
 from __future__ import annotations
@@ -148,6 +149,8 @@ def run_report(
 
     scratch = new_scratch_dir(spark, "report")
     try:
+        # Written once: the managers, the count and both report copies read this table
+        # instead of each re-deriving the density columns.
         detail_path = join_path(scratch, "building_detail")
         job.detail_unchecked.write.mode("overwrite").parquet(detail_path)
         detail = spark.read.parquet(detail_path)
@@ -164,7 +167,8 @@ def run_report(
         notes = spark.createDataFrame([tuple(r) for r in notes_rows], NOTES_SCHEMA)
         written = write_reports(spark, output_dir, report_tables(notes, run_log, managers, scores, detail), fmt)
     finally:
-        remove_own_dir(spark, scratch)
+        for folder in [scratch, *job.saved_folders]:
+            remove_own_dir(spark, folder)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", True)
