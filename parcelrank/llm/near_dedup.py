@@ -19,6 +19,8 @@ of X(u) and X(m). If u is not similar enough to the centre, and X(u) and X(m)
 have nothing in common, then m is even further from u than the centre is. So a
 member that missed its centre can only be linked with members that differ from
 the centre in at least one of the same shingles, and only those are compared.
+Two similar sets differ in so few shingles that the first common element of X(u)
+and X(m), in any fixed order, comes early in both; the rest need not be matched.
 """
 
 from __future__ import annotations
@@ -187,7 +189,13 @@ def near_groups(
             "x",
             "y",
             _similar("sx", "sy", percent).alias("linked"),
-            F.concat(F.array_except("sx", "sy"), F.array_except("sy", "sx")).alias("differing"),
+            F.size("sx").alias("n"),
+            # Shingles that the centre lacks come first, as all that are far from the centre lack the same of its own.
+            F.slice(
+                F.concat(F.sort_array(F.array_except("sx", "sy")), F.sort_array(F.array_except("sy", "sx"))),
+                F.lit(1),
+                F.floor(F.size("sx") * (100 - percent) / percent).cast("int") + 1,
+            ).alias("differing"),
         ),
         "compared",
     )
@@ -201,14 +209,20 @@ def near_groups(
     outside = placed.filter("x_group != centre_group")
     others = placed.join(outside.select("y").distinct(), "y", "left_semi")
     rest = (
-        outside.select("x", "y", "x_group", F.explode("differing").alias("shingle"))
+        outside.select("x", "y", "n", "x_group", F.explode("differing").alias("shingle"))
         .join(
             others.select(
-                "y", F.col("x").alias("m"), F.col("x_group").alias("m_group"), "centre_group", F.explode("differing").alias("shingle")
+                "y",
+                F.col("x").alias("m"),
+                F.col("n").alias("m_n"),
+                F.col("x_group").alias("m_group"),
+                "centre_group",
+                F.explode("differing").alias("shingle"),
             ),
             ["y", "shingle"],
         )
         .filter("x_group != m_group and (m_group = centre_group or x < m)")
+        .filter(100 * F.least("n", "m_n") >= percent * F.greatest("n", "m_n"))
         .select(F.least("x", "m").alias("x"), F.greatest("x", "m").alias("y"))
         .distinct()
     )
