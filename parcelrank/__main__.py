@@ -1,7 +1,7 @@
 """Command line: run the scoring job on a data folder and write both reports.
 
     python -m parcelrank --data-dir DATA --output-dir OUT [--master local[8]] [--format parquet|csv]
-                         [--checkpoint-dir SHARED_FOLDER]
+                         [--checkpoint-dir SHARED_FOLDER] [--shuffle-partitions N]
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 
 from parcelrank.plans.report import run_report
-from parcelrank.session import build_session, size_shuffles_for_input
+from parcelrank.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -23,12 +23,13 @@ def main(argv: list[str] | None = None) -> int:
         default=None,
         help="shared folder for intermediate tables, used only when the session sets no spark.checkpoint.dir",
     )
+    ap.add_argument("--shuffle-partitions", default=None, help="partitions of each shuffle (default: the session's setting)")
     args = ap.parse_args(argv)
-    spark = build_session(args.master)
+    conf = {"spark.sql.shuffle.partitions": args.shuffle_partitions} if args.shuffle_partitions else None
+    spark = build_session(args.master, conf=conf)
     if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
         if args.checkpoint_dir:
             spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    size_shuffles_for_input(spark, args.data_dir)
     scores, written = run_report(spark, args.data_dir, args.output_dir, fmt=args.format)
     for r in written.collect():
         print(f"{r['report']}/{r['table_name']}: {r['rows']} rows")

@@ -106,29 +106,6 @@ DEFAULT_REGIONS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("FH_REGO", "Forest Hills / Rego Park (Queens)", ("11375", "11374")),
 )
 
-# Display labels of the ranked-manager columns, for reports meant for people.
-DISPLAY_LABELS: dict[str, str] = {
-    "manager": "Managing Agent Name",
-    "mailing_address": "Mailing Address",
-    "phone": "Phone",
-    "neighborhoods": "Neighborhood",
-    "zip_codes": "ZIP Code(s)",
-    "buildings": "# Buildings Managed",
-    "total_units": "Total Units",
-    "avg_units": "Avg Units per Building",
-    "violations": "Violation Count (Total)",
-    "mixed_use_count": "Mixed-use Buildings Count",
-    "density_flag": "Density Flag",
-    "portfolio_flag": "Portfolio Operator Flag (5+)",
-    "multi_zip_flag": "Multi-ZIP Flag",
-    "notes": "Notes",
-    "violation_score": "Violation Score",
-    "revenue_score": "Revenue Potential Score",
-    "density_score": "Density Score",
-    "total_score": "Total Priority Score (0-100)",
-    "tier": "Recommended Tier (A/B/C)",
-}
-
 
 def _num(x: float) -> str:
     return str(int(x)) if float(x).is_integer() else str(x)

@@ -95,6 +95,8 @@ def matched_rows(
 def add_density(rows: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add zip_buildings (distinct parcels of the row's name in its ZIP), density_flag and the grouping name."""
     density = rows.groupBy("managing_agent", "zipcode").agg(F.count_distinct("bbl").alias("zip_buildings"))
+    # Saved first: Spark can split a hot name in this join only if no aggregate lies directly below it.
+    density, _ = materialize(density, "density")
     rows = rows.join(density, ["managing_agent", "zipcode"], "inner")
     rows = rows.withColumn("density_flag", F.col("zip_buildings") >= cfg.density_min_buildings)
     return rows.withColumn("managing_agent_norm", normalize_name(F.col("managing_agent"), cfg.missing_text))

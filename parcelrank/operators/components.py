@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from parcelrank.operators.lineage import materialize
 from parcelrank.sources.files import remove_own_dir
 
-MAX_ROUNDS = 200
-
 
 def _both(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -54,7 +52,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return centres_as_children.limit(1).count() == 0
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label is the smallest node of the node's connected component.
 
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b`` (undirected).
@@ -66,16 +64,12 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         .distinct(),
         "components",
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         half, half_path = materialize(_large_star(e), "components")
         e_next, next_path = materialize(_small_star(half), "components")
         remove_own_dir(spark, half_path)
         remove_own_dir(spark, path)
         e, path = e_next, next_path
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return nodes.join(e.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce(F.col("b"), F.col("node")).alias("label")
     )

@@ -129,7 +129,8 @@ def prepare_contacts(contacts: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -
     for c in cols:
         if c in bound:
             continue
-        out.append(_c(c).alias(f"contact_{c}" if c in reserved else c))
+        value = _c(c).try_cast("bigint") if c == cfg.contact_order_column else _c(c)  # text would order 10 before 9
+        out.append(value.alias(f"contact_{c}" if c in reserved else c))
     if cfg.contact_order_column not in cols:
         # No contact id: number rows in file order at the scan, before any shuffle
         # (a multi-line CSV file is read by one task, so the ids follow the file).

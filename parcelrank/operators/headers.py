@@ -59,14 +59,6 @@ def header_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, HEADER_SCHEMA)
 
 
-def first_existing(columns: list[str], candidates: tuple[str, ...]) -> str | None:
-    present = set(columns)
-    for c in candidates:
-        if c in present:
-            return c
-    return None
-
-
 @dataclass(frozen=True)
 class Binding:
     """How one field of a table is bound: source columns and status."""
@@ -77,25 +69,22 @@ class Binding:
     how: str = "column"  # 'parts' (borough/block/lot), 'key' or 'column'
 
 
+def _bind(columns, field, aliases, required, fallback=None, how="column"):
+    """Bind a field to its best-ranked alias, else to the first column that ``fallback`` accepts."""
+    rank = {alias: i for i, alias in enumerate(aliases)}
+    found = sorted(rank.keys() & set(columns), key=rank.get) or [c for c in columns if fallback and fallback(c)]
+    if found:
+        return Binding(field, (found[0],), "bound", how)
+    return Binding(field, (), "error" if required else "default")
+
+
 def bind_parcel_key(columns: list[str]) -> Binding:
     """Parts rule first (boro+block+lot, then borough+block+lot), else a key column."""
     present = set(columns)
     for rule in C.PARCEL_PART_RULES:
         if set(rule) <= present:
             return Binding("bbl", rule, "bound", "parts")
-    key = first_existing(columns, C.PARCEL_KEY_ALIASES)
-    if key:
-        return Binding("bbl", (key,), "bound", "key")
-    return Binding("bbl", (), "error")
-
-
-def _bind(columns, field, aliases, required, fallback=None):
-    src = first_existing(columns, aliases)
-    if src is None and fallback is not None:
-        src = next((c for c in columns if fallback(c)), None)
-    if src is not None:
-        return Binding(field, (src,), "bound")
-    return Binding(field, (), "error" if required else "default")
+    return _bind(columns, "bbl", C.PARCEL_KEY_ALIASES, True, how="key")
 
 
 def _units_fallback(c: str) -> bool:
@@ -138,7 +127,7 @@ def binding(table: str, columns: list[str], field: str) -> Binding:
     b = next(x for x in bind_table(table, columns) if x.field == field)
     if b.status == "error":
         raise MissingColumnError(
-            f"{table}: cannot resolve required field '{field}' from columns {sorted(columns)[:80]}"
+            f"{table}: cannot resolve required field '{field}' from columns {sorted(columns)}"
         )
     return b
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrank.config import DEFAULT_CONFIG
+from parcelrank.config import DEFAULT_CONFIG, INPUT_FILE_CANDIDATES
 from parcelrank.functions import (
     null_tokens_to_null,
     canonical_key,
@@ -37,24 +37,40 @@ from parcelrank.plans.job import ScoringJob
 from parcelrank.sources.files import join_path, scratch_root
 from parcelrank.sources.manifest import input_manifest as _manifest
 from parcelrank.streaming import violations as S
-from parcelrank.sources.tables import input_status, load_inputs, load_regions_table, locate_inputs, read_raw, read_table
+from parcelrank.sources.tables import (
+    MissingInputError,
+    apply_null_tokens,
+    find_input,
+    input_status,
+    load_inputs,
+    load_regions_table,
+    locate_inputs,
+    no_violations,
+    read_raw,
+)
 
 # Moment for the "scores as they stood" report: violation rows loaded after it are ignored.
 AS_OF_MOMENT = dt.datetime(2022, 1, 1, 0, 0, 0)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    return apply_null_tokens(_stored(spark, data_dir, name))
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table exactly as stored (before the missing-value token rule)."""
-    return read_raw(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = find_input(spark, data_dir, INPUT_FILE_CANDIDATES[name])
+    if path is None and name == "violations":
+        return no_violations(spark)
+    if path is None:
+        raise MissingInputError(f"Missing input table {name} in {data_dir}")
+    return read_raw(spark, path)
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _raw_tables(spark: SparkSession, data_dir: str, absent: bool = False) -> dict[str, DataFrame]:
+    """The inputs by name; an absent optional one only on request, as an empty table."""
     inp = load_inputs(spark, data_dir)
-    return {n: inp.table(n) for n in ("contacts", "registrations", "lots", "violations") if inp.table(n) is not None}
+    return {n: inp.table(n) for n in ("contacts", "registrations", "lots", "violations") if absent or inp.paths[n]}
 
 
 # ---- schema conformance -------------------------------------------------------------------------
@@ -201,7 +217,7 @@ def manager_scores_no_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def scores_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = AS_OF_MOMENT) -> DataFrame:
-    s = ScoringJob(spark, data_dir, violations_filter=F.col("loaded_at") <= F.lit(moment)).scores
+    s = ScoringJob(spark, data_dir, violations_filter=F.col("loaded_at").cast("timestamp_ntz") <= F.lit(str(moment)).cast("timestamp_ntz")).scores
     return s.select("position", "manager", "violations", "violation_score", "total_score", "tier")
 
 
@@ -237,7 +253,7 @@ def lot_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.repeated_row_audit(_raw_tables(spark, data_dir))
+    return A.repeated_row_audit(_raw_tables(spark, data_dir, absent=True))
 
 
 def manager_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import SparkSession
 
 # Settings applied by :func:`build_session` (any can be overridden).
@@ -34,40 +32,3 @@ def build_session(
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
-
-
-# Input bytes per initial shuffle partition, and the most partitions to start with.
-# AQE coalesces partitions that turn out small, so starting high only costs
-# scheduling; starting low makes partitions that spill at large inputs.
-INPUT_BYTES_PER_SHUFFLE_PARTITION = 256 * 1024 * 1024
-MAX_INITIAL_SHUFFLE_PARTITIONS = 100_000
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from file-system metadata (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def size_shuffles_for_input(
-    spark: SparkSession,
-    data_dir: str,
-    bytes_per_partition: int = INPUT_BYTES_PER_SHUFFLE_PARTITION,
-    max_partitions: int = MAX_INITIAL_SHUFFLE_PARTITIONS,
-) -> int:
-    """Raise the initial shuffle partition count to fit the input size; returns the count used.
-
-    The count is never lowered below the session's own setting. With AQE on it
-    becomes the initial number that AQE coalesces; without AQE it is the
-    shuffle partition count itself.
-    """
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max_partitions, math.ceil(input_bytes(spark, data_dir) / bytes_per_partition))
-    n = max(current, wanted)
-    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
-    else:
-        spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    return n

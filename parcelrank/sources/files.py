@@ -49,9 +49,3 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at spark.checkpoint.dir when only the conf names it."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))

@@ -65,17 +65,30 @@ def find_input(spark: SparkSession, data_dir: str, candidates: Iterable[str]) ->
     return None
 
 
+# Columns of a violations table, for runs on a folder that has none.
+VIOLATIONS_SCHEMA = (
+    "violationid bigint, buildingid bigint, registrationid string, boro string, block string, lot string, bbl string, "
+    "class string, inspectiondate timestamp_ntz, novdescription string, currentstatus string, violationstatus string, "
+    "loaded_at timestamp_ntz"
+)
+
+
+def no_violations(spark: SparkSession) -> DataFrame:
+    """An empty violations table."""
+    return spark.createDataFrame([], VIOLATIONS_SCHEMA)
+
+
 @dataclass
 class InputTables:
-    """The four raw inputs of a run; ``violations`` is None when absent."""
+    """The four raw inputs of a run; ``violations`` is an empty table when absent."""
 
     contacts: DataFrame
     registrations: DataFrame
     lots: DataFrame
-    violations: DataFrame | None
+    violations: DataFrame
     paths: dict[str, str | None]
 
-    def table(self, name: str) -> DataFrame | None:
+    def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
 
@@ -92,7 +105,7 @@ def load_inputs(spark: SparkSession, data_dir: str, tokens: Iterable[str] = NULL
     """Load contacts, registrations and lots (required) and violations (optional)."""
     paths = locate_inputs(spark, data_dir)
     tokens = list(tokens)
-    frames = {name: (read_table(spark, p, tokens) if p else None) for name, p in paths.items()}
+    frames = {name: (read_table(spark, p, tokens) if p else no_violations(spark)) for name, p in paths.items()}
     return InputTables(
         contacts=frames["contacts"],
         registrations=frames["registrations"],
@@ -109,16 +122,12 @@ def input_status(spark: SparkSession, inputs: InputTables) -> DataFrame:
     """
     parts = []
     for name, required in INPUT_TABLES:
-        df = inputs.table(name)
-        if df is None:
-            part = spark.range(1).select(F.lit(0).cast("bigint").alias("rows"))
-        else:
-            part = df.select(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("rows"))
+        part = inputs.table(name).select(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(
             part.select(
                 F.lit(name).alias("input"),
                 F.lit(required).alias("required"),
-                F.lit(df is not None).alias("present"),
+                F.lit(inputs.paths[name] is not None).alias("present"),
                 F.col("rows").cast("bigint").alias("rows"),
             )
         )

@@ -86,14 +86,6 @@ class BatchLog:
         )
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-    def latest_batch(self) -> DataFrame:
-        """All rows of the most recent batch (for tables republished whole each batch)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        t = self.spark.read.parquet(self.path)
-        last = t.agg(F.max("batch_id")).first()[0]
-        return t.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
 
 def _run(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> None:
     q = (

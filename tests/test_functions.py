@@ -161,20 +161,6 @@ def test_laws(spark, random_rows):
         assert r.z is not None and len(r.z) >= 5
 
 
-def test_shuffle_sizing_never_lowers_the_setting(spark, small_dir):
-    from parcelrank.session import input_bytes, size_shuffles_for_input
-
-    assert input_bytes(spark, small_dir) > 0
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        assert size_shuffles_for_input(spark, small_dir) == int(before)
-        assert size_shuffles_for_input(spark, small_dir, bytes_per_partition=1000, max_partitions=37) == 37
-        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "37"
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def test_file_digests_match_hashlib_on_both_paths(spark, small_dir, tmp_folder):
     import hashlib
     import os
