@@ -21,6 +21,8 @@ member that missed its centre can only be linked with members that differ from
 the centre in at least one of the same shingles, and only those are compared.
 Two similar sets differ in so few shingles that the first common element of X(u)
 and X(m), in any fixed order, comes early in both; the rest need not be matched.
+The order starts with the rarest differences, so passages that many unrelated
+texts share bring few of them together.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelrank.llm.textblocks import WordHashes, blocks, mix
@@ -132,6 +134,38 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
+def _leading_differences(placed: DataFrame, percent: int) -> DataFrame:
+    """Differences from the centre that other members share, with marks for those that must be matched.
+
+    The differences of a member are ordered from rare to frequent among the
+    members of its centre. Similar sets u and m differ in at most
+    ``(100 - percent) / percent * |u|`` shingles, so one of the first differences
+    of u beyond that number is shared (``early``). If u is not similar to the
+    centre, X(u) and X(m) have more than
+    ``(|X(m)| + (|centre| - |m|) * (100 - percent) / (100 + percent)) / 2`` in common,
+    so the first of these comes even earlier in m (``early_for_outsiders``).
+    """
+    each = placed.select(
+        "x", "y", "n", "centre_n", "x_group", "centre_group", F.size("differing").alias("size"), F.explode("differing").alias("shingle")
+    )
+    repeated, _ = materialize(
+        each.groupBy("y", "shingle").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "repeated-differences"
+    )
+    member = Window.partitionBy("x", "y")
+    # Differences of one member alone come first and match nothing, so only their number is needed.
+    place = F.col("size") - F.count(F.lit(1)).over(member) + F.row_number().over(member.orderBy("members", "shingle"))
+    common = F.floor(
+        ((100 + percent) * F.col("size") + (100 - percent) * (F.col("centre_n") - F.col("n"))) / (2 * (100 + percent))
+    )
+    placed_differences = each.join(repeated, ["y", "shingle"]).withColumn("place", place)
+    leading = placed_differences.select(
+        "x", "y", "n", "x_group", "centre_group", "shingle",
+        (F.col("place") <= F.floor(F.col("n") * (100 - percent) / percent) + 1).alias("early"),
+        (F.col("place") <= F.col("size") - common).alias("early_for_outsiders"),
+    )
+    return materialize(leading.filter("early or early_for_outsiders"), "leading-differences")[0]
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -190,12 +224,8 @@ def near_groups(
             "y",
             _similar("sx", "sy", percent).alias("linked"),
             F.size("sx").alias("n"),
-            # Shingles that the centre lacks come first, as all that are far from the centre lack the same of its own.
-            F.slice(
-                F.concat(F.sort_array(F.array_except("sx", "sy")), F.sort_array(F.array_except("sy", "sx"))),
-                F.lit(1),
-                F.floor(F.size("sx") * (100 - percent) / percent).cast("int") + 1,
-            ).alias("differing"),
+            F.size("sy").alias("centre_n"),
+            F.concat(F.array_except("sx", "sy"), F.array_except("sy", "sx")).alias("differing"),
         ),
         "compared",
     )
@@ -206,18 +236,15 @@ def near_groups(
     placed = compared.join(groups.select(F.col("node").alias("x"), F.col("label").alias("x_group")), "x").join(
         groups.select(F.col("node").alias("y"), F.col("label").alias("centre_group")), "y"
     )
-    outside = placed.filter("x_group != centre_group")
-    others = placed.join(outside.select("y").distinct(), "y", "left_semi")
+    crossed = placed.filter("x_group != centre_group").select("y").distinct()
+    placed, _ = materialize(placed.join(crossed, "y", "left_semi"), "placed")
+    leading = _leading_differences(placed, percent)
     rest = (
-        outside.select("x", "y", "n", "x_group", F.explode("differing").alias("shingle"))
+        leading.filter("x_group != centre_group and early")
+        .select("x", "y", "n", "x_group", "shingle")
         .join(
-            others.select(
-                "y",
-                F.col("x").alias("m"),
-                F.col("n").alias("m_n"),
-                F.col("x_group").alias("m_group"),
-                "centre_group",
-                F.explode("differing").alias("shingle"),
+            leading.filter("early_for_outsiders").select(
+                "y", "shingle", F.col("x").alias("m"), F.col("n").alias("m_n"), F.col("x_group").alias("m_group"), "centre_group"
             ),
             ["y", "shingle"],
         )

@@ -66,26 +66,53 @@ def test_exact_groups(docs, empty):
     assert exact_dedup.exact_groups(empty).count() == 0
 
 
-def test_near_groups(docs, empty):
+def _near_groups_by_comparing_all(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
     sets = {}
-    for i, t in enumerate(TEXTS):
+    for i, t in texts.items():
         w = (t or "").encode().lower().split()
         k = min(4, len(w))
-        sets[i * 3] = {tuple(w[j : j + k]) for j in range(len(w) - k + 1)} if w else set()
+        sets[i] = {tuple(w[j : j + k]) for j in range(len(w) - k + 1)} if w else set()
+    links = [(a, b) for a in sets for b in sets if (n := len(sets[a] & sets[b])) and 100 * n >= 80 * len(sets[a] | sets[b])]
     label = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                common = len(sets[a] & sets[b])
-                if common and 100 * common >= 80 * len(sets[a] | sets[b]) and label[b] < label[a]:
-                    label[a], changed = label[b], True
+        for a, b in links:
+            if label[b] < label[a]:
+                label[a], changed = label[b], True
+    return {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
+
+
+def test_near_groups(docs, empty):
     got = _by_id(near_dedup.near_groups(docs, words=4))
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
+    expected = _near_groups_by_comparing_all({i * 3: t for i, t in enumerate(TEXTS)})
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == expected
     assert near_dedup.near_groups(empty).count() == 0
 
 
+def test_near_groups_far_from_their_centre(spark):
+    """Made-up texts that drift away from one original step by step, or keep just under the limit."""
+    rng = random.Random(11)
+    original = [f"w{rng.randint(0, 500)}" for _ in range(140)]
+    texts = []
+    for chain in range(8):
+        text = list(original)
+        for at in rng.sample(range(0, 140, 5), 16):
+            text[at] = f"chain{chain}x{at}"
+            if rng.random() < 0.8:
+                texts.append(" ".join(text))
+    for _ in range(60):
+        text = list(original)
+        for at in rng.sample(range(140), rng.randint(3, 7)):
+            text[at] = f"w{rng.randint(0, 500)}"
+        texts.append(" ".join(text))
+    rng.shuffle(texts)
+    got = _by_id(near_dedup.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=4))
+    expected = _near_groups_by_comparing_all(dict(enumerate(texts)))
+    assert len({label for _, label, _ in expected.values()}) > 1
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == expected
+
+
 def test_benchmark_hits(spark, docs, empty):
     items = [(1, " ".join(TEXTS[0].split()[:15])), (10, "one"), (2, None), (3, "..."), (4, TEXTS[50])]
     found, spans = defaultdict(set), defaultdict(set)
