@@ -61,9 +61,7 @@ def violation_counts(violations_prepared: DataFrame | None) -> DataFrame | None:
 
 def target_lots(lots_prepared: DataFrame, regions: Regions, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Parcel rows in a target ZIP with unit_min <= unitsres <= unit_max, with their region."""
-    return lots_prepared.filter(
-        regions.zip_filter(F.col("zipcode")) & F.col("unitsres").between(cfg.unit_min, cfg.unit_max)
-    ).withColumn("neighborhood", regions.region_of(F.col("zipcode")))
+    return regions.attach(lots_prepared.filter(F.col("unitsres").between(cfg.unit_min, cfg.unit_max)), how="inner")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:

@@ -41,18 +41,8 @@ def zip_summary(detail: DataFrame, regions: Regions) -> DataFrame:
         F.count_distinct("managing_agent_norm").cast("bigint").alias("managers"),
         F.count_distinct(F.when(F.col("density_flag"), F.col("managing_agent"))).cast("bigint").alias("dense_managers"),
     )
-    return (
-        _per_building(detail, "zipcode")
-        .join(managers, "zipcode")
-        .select(
-            "zipcode",
-            regions.region_of(F.col("zipcode")).alias("neighborhood"),
-            "buildings",
-            "managers",
-            "units",
-            "violations",
-            "dense_managers",
-        )
+    return regions.attach(_per_building(detail, "zipcode").join(managers, "zipcode")).select(
+        "zipcode", "neighborhood", "buildings", "managers", "units", "violations", "dense_managers"
     )
 
 

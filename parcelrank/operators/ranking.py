@@ -5,7 +5,7 @@
 range-partitioned and sorted by Spark, checkpointed to the shared checkpoint
 folder (so both passes below see identical partitions, even after an executor
 loss), and each row's position is its partition's offset plus its index
-inside the partition. Only one count per partition reaches the driver.
+inside the partition. The offsets are a small table, joined by partition.
 
 ``top_k_per_group`` keeps the first k rows of each group in two steps: the
 group is first split into salted sub-groups that each keep their own top k,
@@ -20,11 +20,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelrank.sources.files import new_scratch_dir
+from parcelrank.operators.lineage import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def with_offsets(saved: DataFrame, size: Column) -> DataFrame:
+    """Add ``_before``: the total ``size`` of all partitions (``_pid``) before the row's own."""
+    sizes = saved.groupBy("_pid").agg(F.sum(size).alias("_size"))
+    up_to = F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # One row per written partition: always small enough to broadcast.
+    offsets = F.broadcast(sizes.select("_pid", (up_to - F.col("_size")).alias("_before")))
+    return saved.join(offsets, "_pid").select(*saved.columns, "_before")
+
+
 def add_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order).
 
@@ -34,24 +43,11 @@ def add_position(df: DataFrame, order: Sequence[Column], name: str = "position")
     saved ids fix every row's place, so the per-partition counts and the
     positions read back consistently even if tasks are retried.
     """
-    spark = df.sparkSession
-    path = new_scratch_dir(spark, "ranked")
-    (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .write.parquet(path)
-    )
-    saved = spark.read.parquet(path)
-    sizes = {r["_pid"]: r["count"] for r in saved.groupBy("_pid").count().collect()}
-    n_parts = (max(sizes) + 1) if sizes else 1
-    offsets, acc = [], 0
-    for pid in range(n_parts):
-        offsets.append(acc)
-        acc += sizes.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    saved, _ = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
-    return saved.withColumn(name, (offset + local + 1).cast("int")).drop("_pid", "_mid")
+    numbered = with_offsets(saved, F.lit(1)).withColumn(name, (F.col("_before") + local + 1).cast("int"))
+    return numbered.drop("_pid", "_mid", "_before")
 
 
 def top_k_per_group(

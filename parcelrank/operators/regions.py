@@ -3,70 +3,45 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The neighborhood list is configuration: it is read to the driver and inlined
-# into the plan as literals (constant-folded ``IN`` filter and map lookup).
-# Its size is checked first so a wrong input cannot flood the driver.
-MAX_REGION_ROWS = 10_000
+from parcelrank.config import DEFAULT_REGIONS
 
 
 @dataclass(frozen=True)
 class Regions:
-    """Ordered (zipcode, name) pairs; a ZIP listed twice keeps its first region."""
+    """The neighborhood list as a table: one row (zipcode, name, place) per ZIP, ``place`` being its place in the list."""
 
-    pairs: tuple[tuple[str, str], ...]
-    order: tuple[str, ...]  # region names in first-appearance order
+    table: DataFrame
 
-    @property
-    def zips(self) -> list[str]:
-        return [z for z, _ in self.pairs]
-
-    def zip_filter(self, zip_col: Column) -> Column:
-        return zip_col.isin(self.zips)
-
-    def region_of(self, zip_col: Column) -> Column:
-        """Region name of a cleaned ZIP, or null."""
-        if not self.pairs:
-            return F.lit(None).cast("string")
-        m = F.create_map(*[F.lit(x) for x in chain.from_iterable(self.pairs)])
-        return F.try_element_at(m, zip_col)
-
-    def zips_by_region(self) -> list[tuple[str, list[str]]]:
-        return [(r, sorted(z for z, n in self.pairs if n == r)) for r in self.order]
+    def attach(self, df: DataFrame, zip_col: str = "zipcode", how: str = "left") -> DataFrame:
+        """``df`` with the ``neighborhood`` of a cleaned ZIP: null outside the list, or no row with ``how="inner"``."""
+        names = self.table.select(F.col("zipcode").alias("_region_zip"), F.col("name").alias("neighborhood"))
+        return df.join(names, F.col(zip_col) == F.col("_region_zip"), how).drop("_region_zip")
 
     def note(self) -> str:
-        return "; ".join(f"{r}: {', '.join(zs)}" for r, zs in self.zips_by_region())
-
-
-def default_regions() -> Regions:
+        """The whole list as one text, regions in list order."""
+        lines = self.table.groupBy("name").agg(
+            F.min("place").alias("place"), F.array_join(F.array_sort(F.collect_list("zipcode")), ", ").alias("zips")
+        )
+        return "; ".join(f"{r['name']}: {r['zips']}" for r in lines.orderBy("place").collect())
+
+
+def load_regions(table: DataFrame) -> Regions:
+    """The (zipcode, name) list; a ZIP listed twice keeps its first region."""
+    rows = table.select(
+        F.col("zipcode").cast("string"), F.col("name").cast("string"), F.monotonically_increasing_id().alias("place")
+    )
+    return Regions(
+        rows.filter("zipcode is not null and name is not null")
+        .groupBy("zipcode")
+        .agg(F.min_by("name", "place").alias("name"), F.min("place").alias("place"))
+    )
+
+
+def default_regions(spark: SparkSession) -> Regions:
     """The built-in target neighborhoods."""
-    from parcelrank.config import DEFAULT_REGIONS
-
-    pairs: dict[str, str] = {}
-    for _, name, zips in DEFAULT_REGIONS:
-        for z in zips:
-            pairs.setdefault(z, name)
-    return Regions(tuple(pairs.items()), tuple(name for _, name, _ in DEFAULT_REGIONS))
-
-
-def load_regions(table: DataFrame, max_rows: int = MAX_REGION_ROWS) -> Regions:
-    """Read the (zipcode, name) list in table order, after checking its size bound."""
-    t = table.select(F.col("zipcode").cast("string"), F.col("name").cast("string"))
-    n = t.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"neighborhood list has more than {max_rows} rows")
-    rows = t.collect()
-    pairs: dict[str, str] = {}
-    order: list[str] = []
-    for z, name in rows:
-        if z is None or name is None:
-            continue
-        if z not in pairs:
-            pairs[z] = name
-            if name not in order:
-                order.append(name)
-    return Regions(tuple(pairs.items()), tuple(order))
+    rows = [(z, name) for _, name, zips in DEFAULT_REGIONS for z in zips]
+    return load_regions(spark.createDataFrame(rows, "zipcode string, name string").coalesce(1))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
-from parcelrank.operators.ranking import add_position
+from parcelrank.operators.lineage import materialize
+from parcelrank.operators.ranking import add_position, with_offsets
 
 SCORE_COLUMNS = ("violation_score", "revenue_score", "density_score", "total_score", "tier")
+
+
 def score_order() -> list[Column]:
     """total_score, buildings, total_units descending, then manager (code point order)."""
     return [
@@ -26,58 +29,24 @@ def violation_rate() -> Column:
     return F.coalesce(F.try_divide(F.col("violations").cast("double"), F.col("buildings")), F.lit(0.0))
 
 
-# Manager count up to which the quantile's two ranks are picked by one aggregate:
-# its merged state (one entry per distinct rate) is held by a single task, so it
-# is only used below this bound. Above it, a distributed sort picks the ranks.
-SINGLE_TASK_QUANTILE_MAX = 2_000_000
-
-
-def _values_at_ranks(rates: DataFrame, ranks: set[int]) -> dict[int, float]:
-    """Values at the given 0-based ranks of the rates in ascending order, by a range-partitioned sort.
-
-    Rows of equal rate may take any order among themselves; the value at each
-    rank is the same either way. Only the requested rows reach the driver.
-    """
-    ranked = add_position(rates, [F.col("rate").asc()], "_pos")
-    picked = ranked.filter(F.col("_pos").isin([k + 1 for k in sorted(ranks)])).collect()
-    return {int(r["_pos"]) - 1: float(r["rate"]) for r in picked}
-
-
-def rate_quantile(
-    managers: DataFrame, q: float = 0.75, single_task_max: int = SINGLE_TASK_QUANTILE_MAX
-) -> DataFrame:
+def rate_quantile(managers: DataFrame, q: float = 0.75) -> DataFrame:
     """One row: managers (count) and the ``q`` quantile of the violation rate (0 if none).
 
     With rates sorted r0..r(n-1) and h = q * (n - 1), the quantile is
-    r[floor(h)] + (h - floor(h)) * (r[ceil(h)] - r[floor(h)]). Up to
-    ``single_task_max`` managers the two ranks are selected exactly with
-    ``percentile_disc`` at mid-rank fractions (k + 0.5) / n, which cannot be
-    disturbed by rounding; both are partial aggregates. Above it, the rates
-    are sorted across partitions and the two rows are looked up by position.
+    r[floor(h)] + (h - floor(h)) * (r[ceil(h)] - r[floor(h)]). Equal rates are
+    counted first; the distinct ones are sorted across partitions, and running
+    totals of their counts show which rates hold the two ranks.
     """
-    spark = managers.sparkSession
-    rates = managers.select(violation_rate().alias("rate"))
-    n = rates.count()
-    if n == 0:
-        return spark.range(1).select(F.lit(0).cast("bigint").alias("managers"), F.lit(0.0).alias("p75"))
-    h = q * (n - 1)
-    lo_k, hi_k = math.floor(h), math.ceil(h)
-    frac = h - lo_k
-    if n > single_task_max:
-        values = _values_at_ranks(rates, {lo_k, hi_k})
-        lo, hi = values[lo_k], values[hi_k]
-        return spark.range(1).select(
-            F.lit(n).cast("bigint").alias("managers"),
-            (F.lit(lo) + F.lit(frac) * (F.lit(hi) - F.lit(lo))).alias("p75"),
-        )
-    picked = rates.agg(
-        F.count(F.lit(1)).cast("bigint").alias("managers"),
-        F.expr(f"percentile_disc({(lo_k + 0.5) / n!r}) WITHIN GROUP (ORDER BY rate)").alias("lo"),
-        F.expr(f"percentile_disc({(hi_k + 0.5) / n!r}) WITHIN GROUP (ORDER BY rate)").alias("hi"),
-    )
-    return picked.select(
-        "managers",
-        F.coalesce(F.col("lo") + F.lit(frac) * (F.col("hi") - F.col("lo")), F.lit(0.0)).alias("p75"),
+    rates = managers.groupBy(violation_rate().alias("rate")).agg(F.count(F.lit(1)).alias("n"))
+    saved, _ = materialize(rates.orderBy("rate").withColumn("_pid", F.spark_partition_id()), "rates")
+    n = saved.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    h = q * max(n - 1, 0)
+    up_to = F.col("_before") + F.sum("n").over(Window.partitionBy("_pid").orderBy("rate"))
+    ranked = with_offsets(saved, F.col("n")).withColumn("up_to", up_to)
+    low, high = (F.min(F.when(F.col("up_to") > k, F.col("rate"))) for k in (math.floor(h), math.ceil(h)))
+    return ranked.agg(low.alias("low"), high.alias("high")).select(
+        F.lit(n).cast("bigint").alias("managers"),
+        F.coalesce(F.col("low") + F.lit(h - math.floor(h)) * (F.col("high") - F.col("low")), F.lit(0.0)).alias("p75"),
     )
 
 

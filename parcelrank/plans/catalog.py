@@ -152,7 +152,7 @@ def assign_region_values(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = load_regions(load_regions_table(spark, data_dir))
     z = _stored(spark, data_dir, "lots").select("zipcode").distinct()
     z = z.withColumn("zip_clean", clean_zip(null_tokens_to_null("zipcode")))
-    return z.withColumn("neighborhood", regions.region_of(F.col("zip_clean")))
+    return regions.attach(z, "zip_clean")
 
 
 def mixed_use_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ class ScoringJob:
         try:
             table = load_regions_table(self.spark, self.data_dir)
         except MissingInputError:
-            return default_regions()
+            return default_regions(self.spark)
         return load_regions(table)
 
     @cached_property

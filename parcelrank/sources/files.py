@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list:
+    """Status of each file or folder that matches a path or glob pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return list(fs.globStatus(p) or [])
+
+
 def join_path(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for part in parts:

@@ -2,85 +2,59 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelrank.config import INPUT_FILE_CANDIDATES, INPUT_TABLES
 
 MISSING_OPTIONAL = "MISSING (optional)"
 
-
-# Files up to this size are read whole as one binary value and hashed in the JVM;
-# larger ones are streamed through the hash in chunks, so no task holds a whole
-# large file (binary values cannot exceed 2 GB at all).
-WHOLE_FILE_MAX_BYTES = 256 * 1024 * 1024
-STREAM_CHUNK_BYTES = 8 * 1024 * 1024
-
-_DIGEST_SCHEMA = StructType([StructField("path", StringType()), StructField("sha", StringType())])
+CHUNK_BYTES = 8 * 1024 * 1024
 
 
-def _stream_sha256_fn(chunk_bytes: int = STREAM_CHUNK_BYTES):
-    """A mapInPandas body: SHA-256 of each listed file, read in fixed-size chunks.
-
-    Built as a closure with its imports inside, so it is shipped to the
-    executors by value and needs nothing of this package installed there.
-    Hadoop-style object-store schemes are mapped to the ones Arrow knows.
-    """
+def _hash_files(chunk_bytes: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            digests = []
+            for path in batch["path"]:
+                if path.startswith("file:"):
+                    files, inner = fs.LocalFileSystem(), path.removeprefix("file:")
+                else:
+                    files, inner = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+                digest = hashlib.sha256()
+                with files.open_input_stream(inner) as stream:
+                    while chunk := stream.read(chunk_bytes):
+                        digest.update(chunk)
+                digests.append(digest.hexdigest())
+            yield pd.DataFrame({"path": batch["path"], "sha": digests})
 
-    def stream_sha256(batches):
-        import hashlib
+    return run
 
-        import pandas as pd
-        from pyarrow import fs as pafs
 
-        for batch in batches:
-            out = []
-            for path in batch["path"]:
-                uri = path
-                for hadoop, arrow in (("s3a://", "s3://"), ("s3n://", "s3://")):
-                    if uri.startswith(hadoop):
-                        uri = arrow + uri[len(hadoop):]
-                filesystem, inner = pafs.FileSystem.from_uri(uri)
-                h = hashlib.sha256()
-                with filesystem.open_input_stream(inner) as f:
-                    while True:
-                        chunk = f.read(chunk_bytes)
-                        if not chunk:
-                            break
-                        h.update(chunk)
-                out.append(h.hexdigest())
-            yield pd.DataFrame({"path": list(batch["path"]), "sha": out})
-
-    return stream_sha256
-
-
-def file_digests(spark: SparkSession, path: str, whole_file_max: int = WHOLE_FILE_MAX_BYTES) -> DataFrame:
+def file_digests(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(path, sha) for every file under ``path``: SHA-256 of its complete bytes.
 
-    Listing reads only file metadata. Files up to ``whole_file_max`` bytes are
-    hashed with ``sha2`` over their content (the length filter is applied
-    before any content is read); larger ones are spread one per task and
-    streamed through the hash.
+    Tasks read each file in chunks, whatever its size, through Arrow's file
+    systems (local, HDFS, S3, GCS). Listing reads only file metadata.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    small = listing.filter(F.col("length") <= F.lit(whole_file_max)).select(
-        "path", F.sha2(F.col("content"), 256).alias("sha")
-    )
-    large = listing.filter(F.col("length") > F.lit(whole_file_max)).select("path")
-    streamed = large.repartition(max(1, spark.sparkContext.defaultParallelism), "path").mapInPandas(
-        _stream_sha256_fn(), _DIGEST_SCHEMA
-    )
-    return small.unionByName(streamed)
-
-
-def file_digest(spark: SparkSession, path: str, whole_file_max: int = WHOLE_FILE_MAX_BYTES) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    dealt = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return dealt.mapInPandas(_hash_files(chunk_bytes), "path string, sha string")
+
+
+def file_digest(spark: SparkSession, path: str) -> DataFrame:
     """One row (sha256) for a file, or for a folder of part files.
 
     For a folder, the digest is the SHA-256 of the sorted ``relative-path:digest``
     lines of its files, so it still depends only on the bytes and names inside.
     """
-    files = file_digests(spark, path, whole_file_max)
+    files = file_digests(spark, path)
     base_name = path.rstrip("/").split("/")[-1]
     entries = files.select(F.substring_index(F.col("path"), base_name + "/", -1).alias("rel"), "sha")
     return entries.agg(

@@ -1,18 +1,15 @@
 """Structured Streaming jobs over the violation feed.
 
-Violation records arrive as files (in ``loaded_at`` order). Each job is a
-streaming aggregate whose running state lives in Spark's state store under
-the query's checkpoint folder, written out after every micro-batch by
-``foreachBatch`` into a :class:`BatchLog` table:
-
-* the batch's updated rows are written to partition ``batch_id=<id>`` with
-  dynamic partition overwrite, so a batch that Spark replays after a failure
-  overwrites its own partition instead of appending twice;
-* the current table is, per key, the row of the latest batch.
-
-Together with the checkpointed offsets and state this gives exactly-once
-results: stopping and restarting neither loses nor double counts a row, and
-batch boundaries do not change the final table.
+Violation records arrive as files (in ``loaded_at`` order). Each job keeps
+running counts in Spark's state store under the query's checkpoint folder.
+After every micro-batch, ``foreachBatch`` writes the whole table of counts to
+partition ``batch_id=<id>`` of a :class:`BatchTable`, whose newest partition is
+the current table. A batch that Spark replays after a failure overwrites its own
+partition, so stopping and restarting neither loses nor double counts a row, and
+the work per batch does not grow with the number of past batches.
+
+Parcels, neighborhoods and managers are joined to the counts, not to the stream,
+so results follow these tables when they change.
 """
 
 from __future__ import annotations
@@ -26,15 +23,20 @@ from pyspark.sql.types import StructType
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.operators.conform import prepare_lots, prepare_violations
 from parcelrank.operators.regions import Regions
-from parcelrank.sources.files import join_path, path_exists, scratch_root
-from parcelrank.sources.tables import apply_null_tokens
+from parcelrank.sources.files import join_path, matching_files, new_scratch_dir, path_exists, remove_own_dir, scratch_root
+from parcelrank.sources.tables import apply_null_tokens, no_violations
 
 LATE_AFTER_DAYS = 90
 
 
 def stream_state_dir(spark: SparkSession, query: str, source: str) -> str:
-    """Default state folder of a streaming query: under the shared checkpoint root, per source."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    """Default state folder of a streaming query: under the shared checkpoint root, per source.
+
+    A feed that is one file has a new state when the file is replaced.
+    """
+    files = [f for f in matching_files(spark, join_path(source, "violations.parquet")) if f.isFile()]
+    version = [source, *(f"{f.getModificationTime()} {f.getLen()}" for f in files)]
+    tag = hashlib.sha1("\n".join(version).encode("utf-8")).hexdigest()[:16]
     return join_path(scratch_root(spark), "parcelrank", "streams", query, tag)
 
 
@@ -45,23 +47,30 @@ def violation_stream(
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """The violation files of ``source_dir`` matching ``pattern``, read as a stream (token rule applied)."""
+    """The violation files of ``source_dir`` matching ``pattern``, read as a stream (token rule applied).
+
+    A match may be a folder of part files. Without any match the stream is empty.
+    """
+    found = matching_files(spark, join_path(source_dir, pattern))
+    if len(found) == 1 and found[0].isDirectory():
+        source_dir, pattern = found[0].getPath().toString(), "*.parquet"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+        files = spark.read.option("pathGlobFilter", pattern)
+        schema = files.parquet(source_dir).schema if found else no_violations(spark).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return apply_null_tokens(reader.parquet(source_dir))
 
 
-class BatchLog:
-    """A keyed table maintained by micro-batches: partition per batch, latest row per key wins."""
+class BatchTable:
+    """A table written whole by every micro-batch, each to its own partition; the newest one is current."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-        self.keys = keys
         self.schema = schema
+        self.written: list[int] = []
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         (
@@ -71,23 +80,28 @@ class BatchLog:
             .partitionBy("batch_id")
             .parquet(self.path)
         )
+        self.written.append(batch_id)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+    def drop_superseded(self) -> None:
+        """Remove partitions that this object wrote and has replaced; the last two stay for readers."""
+        for batch_id in self.written[:-2]:
+            remove_own_dir(self.spark, join_path(self.path, f"batch_id={batch_id}"))
+        self.written = self.written[-2:]
+
+    def _all(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], StructType([*self.schema.fields]).add("batch_id", "long"))
+        return self.spark.read.schema(StructType([*self.schema.fields]).add("batch_id", "long")).parquet(self.path)
+
+    def last_batch(self) -> int:
+        last = self._all().agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
 
     def current(self) -> DataFrame:
-        """Per key, the values written by the latest batch."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        t = self.spark.read.parquet(self.path)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = t.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return self._all().filter(F.col("batch_id") == self.last_batch()).drop("batch_id")
 
 
-def _run(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> None:
+def _run(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "complete") -> None:
     q = (
         query_df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -124,17 +138,22 @@ def violation_stream_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every violation file that has arrived, then return the per-parcel count table."""
-    log = BatchLog(spark, join_path(state_dir, "table"), ["bbl"], COUNTS_SCHEMA)
+    table = BatchTable(spark, join_path(state_dir, "table"), COUNTS_SCHEMA)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        table.drop_superseded()
+
     stream = violation_stream(spark, source_dir, pattern, max_files_per_trigger)
-    _run(parcel_counts(stream), join_path(state_dir, "checkpoint"), log.write_batch)
-    return log.current()
+    _run(parcel_counts(stream), join_path(state_dir, "checkpoint"), publish)
+    return table.current()
 
 
 WINDOW_SCHEMA = StructType.fromJson(
     {
         "type": "struct",
         "fields": [
-            {"name": "neighborhood", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "bbl", "type": "string", "nullable": True, "metadata": {}},
             {"name": "month", "type": "date", "nullable": True, "metadata": {}},
             {"name": "violations", "type": "long", "nullable": False, "metadata": {}},
         ],
@@ -161,33 +180,27 @@ def violation_window_counts(
 
     A record is late, and left out, when it arrived more than
     ``late_after_days`` after its inspection; this is decided per row, so it
-    does not depend on batch boundaries. The running state is one counter per
-    (neighborhood, month), a bounded set, so no watermark-based eviction is
-    needed (a watermark on arrival time would also drop on-time rows whose
-    inspection precedes the current arrival frontier by more than its delay).
-    The parcel -> region table is static, read once and cached for the
-    stream-static join.
+    does not depend on batch boundaries. The stream counts per parcel and
+    month; parcels get their neighborhoods afterwards. No watermark evicts
+    state, as it would also drop on-time rows of long-past inspections.
     """
-    lot_regions = (
-        prepare_lots(lots)
-        .select("bbl", regions.region_of(F.col("zipcode")).alias("neighborhood"))
-        .filter(F.col("neighborhood").isNotNull())
-        .distinct()
-        .persist()
+    month = F.trunc(F.col("inspectiondate"), "month").alias("month")
+    rows = prepare_violations(violation_stream(spark, source_dir, pattern, max_files_per_trigger))
+    counts = rows.filter(on_time(late_after_days)).groupBy("bbl", month).agg(F.count(F.lit(1)).alias("violations"))
+    table = BatchTable(spark, join_path(state_dir, "table"), WINDOW_SCHEMA)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        table.drop_superseded()
+
+    _run(counts, join_path(state_dir, "checkpoint"), publish)
+    lot_regions = regions.attach(prepare_lots(lots).select("bbl", "zipcode"), how="inner").select("bbl", "neighborhood")
+    return (
+        table.current()
+        .join(lot_regions.distinct(), "bbl")
+        .groupBy("neighborhood", "month")
+        .agg(F.sum("violations").cast("bigint").alias("violations"))
     )
-    try:
-        v = prepare_violations(violation_stream(spark, source_dir, pattern, max_files_per_trigger))
-        v = v.filter(on_time(late_after_days)).select("bbl", "inspectiondate")
-        counts = (
-            v.join(lot_regions, "bbl")
-            .groupBy("neighborhood", F.trunc(F.col("inspectiondate"), "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("violations"))
-        )
-        log = BatchLog(spark, join_path(state_dir, "table"), ["neighborhood", "month"], WINDOW_SCHEMA)
-        _run(counts, join_path(state_dir, "checkpoint"), log.write_batch)
-        return log.current().filter(F.col("violations") > 0)
-    finally:
-        lot_regions.unpersist()
 
 
 def streaming_manager_scores(
@@ -203,16 +216,15 @@ def streaming_manager_scores(
 
     The static side (contacts, registrations, parcels) is reduced once to
     (manager, building, detail rows) links and the no-violation manager
-    table. Each batch updates the running per-parcel counts of target
-    buildings only, then a manager's violations are
+    table. Each batch updates the running count of every parcel, then a
+    manager's violations are
     ``sum(detail rows of the link * count of its building)``; percentile,
     points, tiers and positions are recomputed over all managers and the
-    whole table is written as the batch's partition. The work per batch is
-    bounded by the target portfolio, not by the violation history.
+    whole table is written as the batch's partition. A run without new
+    violations publishes the last batch again, as the static side may have changed.
     """
     from parcelrank.operators.scoring import quantile_value, rank_by_score, score_managers
     from parcelrank.plans.job import ScoringJob
-    from parcelrank.sources.files import new_scratch_dir, remove_own_dir
 
     job = ScoringJob(spark, data_dir, cfg, with_violations=False)
     scratch = new_scratch_dir(spark, "stream-static")
@@ -226,10 +238,9 @@ def streaming_manager_scores(
         job.managers_unranked.drop("violations").write.parquet(managers_path)
         links = spark.read.parquet(links_path)
         base = spark.read.parquet(managers_path)
-        target_keys = links.select("bbl").distinct()
 
-        counts_log = BatchLog(spark, join_path(state_dir, "counts"), ["bbl"], COUNTS_SCHEMA)
-        published = join_path(state_dir, "published")
+        counts_table = BatchTable(spark, join_path(state_dir, "counts"), COUNTS_SCHEMA)
+        published = None
         out_cols = ["position", "manager", "buildings", "violations", "violation_score", "total_score", "tier"]
 
         def scored_with(counts: DataFrame) -> DataFrame:
@@ -244,21 +255,21 @@ def streaming_manager_scores(
             p = quantile_value(managers, cfg.violation_quantile)
             return rank_by_score(score_managers(managers, p, cfg)).select(*out_cols)
 
+        def publish_scores(batch_id: int) -> None:
+            nonlocal published
+            scored = scored_with(counts_table.current())
+            published = BatchTable(spark, join_path(state_dir, "published"), scored.schema)
+            published.write_batch(scored, batch_id)
+
         def publish(batch: DataFrame, batch_id: int) -> None:
-            counts_log.write_batch(batch.join(target_keys, "bbl", "left_semi"), batch_id)
-            scored = scored_with(counts_log.current())
-            BatchLog(spark, published, ["manager"], scored.schema).write_batch(scored, batch_id)
+            counts_table.write_batch(batch, batch_id)
+            publish_scores(batch_id)
+            counts_table.drop_superseded()
 
         stream = violation_stream(spark, source_dir, pattern, max_files_per_trigger)
         _run(parcel_counts(stream), join_path(state_dir, "checkpoint"), publish)
-        if not path_exists(spark, published):
-            # No violation file has arrived yet: publish the no-violation scores.
-            empty = spark.createDataFrame([], COUNTS_SCHEMA)
-            scored = scored_with(empty)
-            BatchLog(spark, published, ["manager"], scored.schema).write_batch(scored, -1)
+        if published is None:
+            publish_scores(counts_table.last_batch())
     finally:
         remove_own_dir(spark, scratch)
-    result = spark.read.parquet(published)
-    last = result.agg(F.max("batch_id")).first()[0]
-    return result.filter(F.col("batch_id") == F.lit(last)).select(*out_cols)
-
+    return published.current()

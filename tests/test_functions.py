@@ -161,7 +161,7 @@ def test_laws(spark, random_rows):
         assert r.z is not None and len(r.z) >= 5
 
 
-def test_file_digests_match_hashlib_on_both_paths(spark, small_dir, tmp_folder):
+def test_file_digests_match_hashlib(spark, small_dir, tmp_folder):
     import hashlib
     import os
     import shutil
@@ -172,14 +172,12 @@ def test_file_digests_match_hashlib_on_both_paths(spark, small_dir, tmp_folder):
     with open(path, "rb") as f:
         want = hashlib.sha256(f.read()).hexdigest()
     assert file_digest(spark, path).first()["sha256"] == want
-    # A bound of 0 bytes sends the file through the streamed hash instead.
-    assert file_digest(spark, path, whole_file_max=0).first()["sha256"] == want
 
     folder = os.path.join(tmp_folder, "parts")
     os.makedirs(folder)
     shutil.copy(path, os.path.join(folder, "a.parquet"))
     shutil.copy(os.path.join(small_dir, "contacts.parquet"), os.path.join(folder, "b.parquet"))
-    per_file = {os.path.basename(r.path): r.sha for r in file_digests(spark, folder, whole_file_max=100).collect()}
+    per_file = {os.path.basename(r.path): r.sha for r in file_digests(spark, folder, chunk_bytes=100).collect()}
     with open(os.path.join(folder, "b.parquet"), "rb") as f:
         assert per_file == {"a.parquet": want, "b.parquet": hashlib.sha256(f.read()).hexdigest()}
     lines = "\n".join(sorted(f"{n}:{h}" for n, h in per_file.items()))

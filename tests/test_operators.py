@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from parcelrank.operators.approx import approx_distinct_buildings, approx_rate_quantile
 from parcelrank.operators.components import component_labels, linked_manager_groups
 from parcelrank.operators.ranking import add_position, top_k_per_group
+from parcelrank.operators.regions import load_regions
 from parcelrank.operators.scoring import rate_quantile
 from parcelrank.plans import catalog
 from parcelrank.plans.job import ScoringJob
@@ -119,14 +121,24 @@ def test_quantile_examples(spark):
     assert tuple(rate_quantile(none).first()) == (0, 0.0)
 
 
-def test_quantile_by_sort_matches_single_aggregate(spark, small_dir):
-    # The sorted-rank path (used above the single-task bound) gives the same value, ties included.
-    four = spark.createDataFrame([(0, 1), (1, 1), (2, 1), (10, 1)], "violations long, buildings long")
-    assert rate_quantile(four, single_task_max=0).first()["p75"] == 4.0
+def test_quantile_of_many_equal_rates(spark, small_dir):
     ties = spark.createDataFrame([(2, 1)] * 7 + [(0, 0), (9, 3)], "violations long, buildings long")
-    assert tuple(rate_quantile(ties, single_task_max=0).first()) == tuple(rate_quantile(ties).first())
+    assert tuple(rate_quantile(ties).first()) == (9, 2.0)
     managers = ScoringJob(spark, small_dir).managers_unranked
-    assert tuple(rate_quantile(managers, single_task_max=0).first()) == tuple(rate_quantile(managers).first())
+    rates = [r.violations / r.buildings for r in managers.collect()]
+    n, p75 = rate_quantile(managers).first()
+    assert n == len(rates) and p75 == pytest.approx(np.quantile(rates, 0.75))
+
+
+def test_long_neighborhood_list(spark):
+    """A made-up list of 20,000 ZIPs in which every ZIP is listed twice."""
+    rows = [(f"{i:05d}", f"{name} {i % 7}") for name in ("first", "second") for i in range(20_000)]
+    regions = load_regions(spark.createDataFrame(rows, "zipcode string, name string"))
+    zips = spark.createDataFrame([("00008",), ("19999",), ("20000",), (None,)], "zipcode string")
+    assert {r.zipcode: r.neighborhood for r in regions.attach(zips).collect()} == {
+        "00008": "first 1", "19999": "first 0", "20000": None, None: None,
+    }
+    assert regions.note().startswith("first 0: 00000, 00007")
 
 
 def test_results_do_not_depend_on_partition_count(spark, small_dir):
@@ -151,11 +163,12 @@ def test_plans_have_no_python_and_filter_lots_before_joins(spark, small_dir):
     assert "BatchEvalPython" not in _plan(detail) and "ArrowEvalPython" not in _plan(detail)
     # The detail reads the saved joined rows: its only join is the density join-back.
     assert detail._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
-    # The ZIP filter is evaluated on the parcel side, below the first join.
-    text = job.matched._jdf.queryExecution().optimizedPlan().toString()
-    join_at = text.find("Join ")
-    zip_filter_at = text.find("IN (10021")
-    assert zip_filter_at > join_at > -1
+    # Parcels meet the ZIP list before anything else: that join is inside the others and has none inside it.
+    lines = job.matched._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [(line.index("Join "), "_region_zip" in line) for line in lines if "Join " in line]
+    at = [zips for _, zips in joins].index(True)
+    assert joins[at][0] > joins[0][0]
+    assert at + 1 == len(joins) or joins[at + 1][0] <= joins[at][0]
     scan = job.violation_counts._jdf.queryExecution().executedPlan().toString()
     assert "novdescription" not in scan
 

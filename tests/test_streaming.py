@@ -6,6 +6,7 @@ import os
 import shutil
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -54,13 +55,13 @@ def test_counts_match_batch_after_restart(spark, odd_dir, feed, tmp_folder):
 
 def test_counts_survive_a_stopped_query(spark, odd_dir, feed, tmp_folder):
     state = os.path.join(tmp_folder, "state")
-    log = S.BatchLog(spark, os.path.join(state, "table"), ["bbl"], S.COUNTS_SCHEMA)
+    table = S.BatchTable(spark, os.path.join(state, "table"), S.COUNTS_SCHEMA)
     stream = S.violation_stream(spark, feed, "violations-*.parquet", max_files_per_trigger=1)
     q = (
         S.parcel_counts(stream)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", os.path.join(state, "checkpoint"))
-        .foreachBatch(log.write_batch)
+        .foreachBatch(table.write_batch)
         .trigger(processingTime="0 seconds")
         .start()
     )
@@ -72,6 +73,30 @@ def test_counts_survive_a_stopped_query(spark, odd_dir, feed, tmp_folder):
     assert _rows(got) == _rows(catalog.violation_counts(spark, odd_dir))
 
 
+def test_streams_over_part_files_and_without_a_feed(spark, odd_dir, feed, tmp_folder):
+    shutil.copytree(feed, os.path.join(tmp_folder, "violations.parquet"))
+    got = S.violation_stream_counts(spark, tmp_folder, os.path.join(tmp_folder, "s1"))
+    assert _rows(got) == _rows(catalog.violation_counts(spark, odd_dir))
+    absent = os.path.join(tmp_folder, "absent")
+    os.makedirs(absent)
+    assert S.violation_stream_counts(spark, absent, os.path.join(tmp_folder, "s2")).count() == 0
+
+
+def test_scores_after_a_first_batch_without_countable_rows(spark, odd_dir, feed, tmp_folder):
+    """The first file made up here holds only violations that name no parcel."""
+    source = os.path.join(tmp_folder, "feed")
+    shutil.copytree(feed, source)
+    rows = pq.read_table(os.path.join(odd_dir, "violations.parquet")).slice(0, 3)
+    for name in ("bbl", "boro", "block", "lot"):
+        at = rows.schema.get_field_index(name)
+        rows = rows.set_column(at, rows.schema.field(at), pa.nulls(3, rows.schema.field(at).type))
+    pq.write_table(rows, os.path.join(source, "violations-first.parquet"))
+    os.utime(os.path.join(source, "violations-first.parquet"), (1_600_000_000, 1_600_000_000))
+    state = os.path.join(tmp_folder, "s")
+    got = S.streaming_manager_scores(spark, odd_dir, source, state, "violations-*.parquet", max_files_per_trigger=1)
+    assert _rows(got) == _rows(catalog.manager_scores(spark, odd_dir).select(got.columns))
+
+
 def test_window_counts_match_reference(spark, odd_dir, feed, tmp_folder):
     regions = load_regions(load_regions_table(spark, odd_dir))
     lots = read_table(spark, os.path.join(odd_dir, "lots.parquet"))
