@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from parcelrank.llm.textblocks import WordHashes, blocks
 from parcelrank.operators.lineage import materialize
 
-DEPTH = 4
+DEPTH = 5
+TOP = 3  # contexts of this depth and deeper are mixed where they lie, shorter ones from one small table
 PART_BYTES = 16 * 1024 * 1024
 EDGE = b"\xff"  # never part of UTF-8: stands before and after each text
 WORD, GRAM = 0, 1
@@ -61,10 +63,11 @@ def _ask(table: pa.Table) -> pa.Table:
     hashes, found = WordHashes(), {WORD: [], GRAM: []}
     for b in blocks(table.to_batches()):
         texts, learn = _lower(b.column("text")), b.column("learn").to_numpy(zero_copy_only=False)
-        for kind, (keys, starts) in ((WORD, _words(texts, hashes)), (GRAM, _grams(texts))):
-            counted = np.repeat(learn, np.diff(np.append(starts, len(keys))))
-            distinct, inverse = np.unique(keys, return_inverse=True)
-            found[kind].append((distinct, np.bincount(inverse, weights=counted)))
+        for counted in (True, False):
+            if part := [t for t, known in zip(texts, learn) if known == counted]:
+                for kind, keys in ((WORD, _words(part, hashes)[0]), (GRAM, _grams(part)[0])):
+                    distinct, n = np.unique(keys, return_counts=True)
+                    found[kind].append((distinct, n * counted))
     out = []
     for kind, parts in found.items():
         keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
@@ -93,18 +96,18 @@ def _contexts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return context, codes & 255
 
 
-def _mixture(codes: np.ndarray, n: np.ndarray, top: int = 2):
-    """Context trees of each bit from depth ``DEPTH`` up to ``top``.
+def _mixture(codes: np.ndarray, n: np.ndarray):
+    """Context trees of each bit from depth ``DEPTH`` up to ``TOP``.
 
-    Yields per bit: node (context byte 1 and the bits before), the bit, its
-    mixed probability at depth ``top`` (0 where the context is unseen), and of
-    each tree the node, counts and log weighted probability.
+    Yields per bit: the node above (``TOP - 1`` context bytes and the bits
+    before), the bit, its mixed probability at depth ``TOP`` (0 where the context
+    is unseen), and of each tree the node above, counts and log weighted probability.
     """
     context, byte = _contexts(codes)
     for j in range(8):
         node, bit = (1 << j) | (byte >> (8 - j)), (byte >> (7 - j)) & 1
         mixed, below = np.zeros(len(codes)), None
-        for d in range(DEPTH, top - 1, -1):
+        for d in range(DEPTH, TOP - 1, -1):
             _, first, at = np.unique(((context >> (8 * (DEPTH - d))) << 8) | node, return_index=True, return_inverse=True)
             ones = np.bincount(at, weights=n * bit)
             zeros = np.bincount(at, weights=n) - ones
@@ -114,8 +117,8 @@ def _mixture(codes: np.ndarray, n: np.ndarray, top: int = 2):
                 weighted = np.logaddexp(own, children) - LN2
             mixed = _mix(mixed, own, weighted, zeros, ones, at, bit)
             below = first, weighted
-        recent = (context >> (8 * (DEPTH - 1))) << 8
-        yield recent | node, bit, mixed, ((recent | node)[first], zeros, ones, weighted)
+        above = ((context >> (8 * (DEPTH - TOP + 1))) << 8) | node
+        yield above, bit, mixed, (above[first], zeros, ones, weighted)
 
 
 def _mix(deeper, own, weighted, zeros, ones, at, bit) -> np.ndarray:
@@ -126,15 +129,38 @@ def _mix(deeper, own, weighted, zeros, ones, at, bit) -> np.ndarray:
     return np.where(total == 0, 0.0, np.where(deeper > 0, share * estimate + (1 - share) * deeper, estimate))
 
 
+def _shorter(node: np.ndarray) -> np.ndarray:
+    """The nodes without their most distant context byte."""
+    return ((node >> 16) << 8) | (node & 255)
+
+
+def _upper_levels(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Node, own and weighted log probability, and counts, for each depth from ``TOP - 1`` to 0."""
+    levels = []
+    for depth in range(TOP - 1, -1, -1):
+        own = _log_kt(zeros, ones)
+        weighted = np.logaddexp(own, below) - LN2
+        levels.append((node, own, weighted, zeros, ones))
+        if depth:
+            node, at = np.unique(_shorter(node), return_inverse=True)
+            zeros, ones, below = (np.bincount(at, weights=x) for x in (zeros, ones, weighted))
+    return levels
+
+
 def _gram_scores(grams: DataFrame) -> DataFrame:
     """``value``: log10 probability of each gram's last byte after the others."""
-    recent = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(0xFFFF))
-    # All contexts that share their two most recent bytes are in one partition: at most 2^24 grams each.
+    recent = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << (8 * TOP)) - 1))
+    # All contexts that share their three most recent bytes are in one partition: at most 2^24 grams each.
     dealt = grams.repartition(recent)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray] | None:
-        table = pa.Table.from_batches(b) if (b := [x for x in batches if x.num_rows]) else None
-        return table and (table["key"].to_numpy(), table["n"].to_numpy())
+        if not (found := [b for b in batches if b.num_rows]):
+            return None
+        table = pa.Table.from_batches(found)
+        codes, n = table["key"].to_numpy(), table["n"].to_numpy()
+        context, byte = _contexts(codes)
+        order = np.argsort((context << 8) | byte)  # the trees' own sorts are fast on this order
+        return codes[order], n[order]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (part := whole(batches)) is not None:
@@ -142,22 +168,18 @@ def _gram_scores(grams: DataFrame) -> DataFrame:
                 yield pa.record_batch(list(tree), ["node", "zeros", "ones", "weighted"])
 
     trees = dealt.mapInArrow(summarise, "node bigint, zeros double, ones double, weighted double")
-    top = trees.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).toArrow()  # at most 2^16 rows
-    node = top[0].to_numpy()
-    zeros, ones, below = (np.zeros(1 << 16) for _ in range(3))
-    zeros[node], ones[node], below[node] = (top[i].to_numpy() for i in (1, 2, 3))
-    own1 = _log_kt(zeros, ones)
-    all1 = np.logaddexp(own1, below) - LN2
-    zeros0, ones0, below0 = (x.reshape(256, 256).sum(axis=0) for x in (zeros, ones, all1))
-    own0 = _log_kt(zeros0, ones0)
-    all0 = np.logaddexp(own0, below0) - LN2
+    # One row per two bytes and the bits after them: at most 2^24, and some hundred thousand in real text.
+    top = trees.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted")).orderBy("node").toArrow()
+    upper = [top[i].to_numpy() for i in range(4)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (part := whole(batches)) is not None:
+            levels = _upper_levels(*upper)
             total = np.zeros(len(part[0]))
             for node, bit, mixed, _ in _mixture(*part):
-                mixed = _mix(mixed, own1, all1, zeros, ones, node, bit)
-                mixed = _mix(mixed, own0, all0, zeros0, ones0, node & 255, bit)
+                for nodes, *level in levels:
+                    mixed = _mix(mixed, *level, np.searchsorted(nodes, node), bit)
+                    node = _shorter(node)
                 total += np.log(np.where(mixed > 0, mixed, 0.5))
             yield pa.record_batch([part[0], total / LN10], ["key", "value"])
 
@@ -194,16 +216,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         kinds, keys, value = (right[c].to_numpy() for c in ("kind", "key", "value"))
         known = {}
         for kind in (WORD, GRAM):
-            mine = np.flatnonzero(kinds == kind)
-            mine = mine[np.argsort(keys[mine])]
-            known[kind] = keys[mine], value[mine]
+            mine = kinds == kind
+            known[kind] = pd.Index(keys[mine]), value[mine]
         hashes, out = WordHashes(), []
         for b in blocks(left.to_batches()):
             texts = _lower(b.column("text"))
             word, word_starts = _words(texts, hashes)
-            count = known[WORD][1][np.searchsorted(known[WORD][0], word)]
+            count = known[WORD][1][known[WORD][0].get_indexer(word)]
             gram, gram_starts = _grams(texts)
-            model = np.add.reduceat(known[GRAM][1][np.searchsorted(known[GRAM][0], gram)], gram_starts)
+            model = np.add.reduceat(known[GRAM][1][known[GRAM][0].get_indexer(gram)], gram_starts)
             base = np.log10((count + 0.5) / (n_all + 0.5 * (distinct + 1)))
             size = np.array([max(len(t), 1) for t in texts])
             out.append(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -203,6 +204,64 @@ def test_main_text(spark):
     assert got == {**{i: f"Story {i} & more\nNext {i} part" for i in range(5)}, 10: "", 11: "T\na b"}
 
 
+def _tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
+    """Log10 probability of each text by context-tree weighting, node by node."""
+    depth = lm_score.DEPTH
+
+    def steps(text: bytes):
+        padded = b"\xff" * depth + text + b"\xff"
+        for i in range(depth, len(padded)):
+            for j in range(8):
+                yield padded[i - depth : i], (1 << j) | (padded[i] >> (8 - j)), (padded[i] >> (7 - j)) & 1
+
+    counts, children = {}, {}
+    for text in training:
+        for context, node, bit in steps(text):
+            for d in range(depth + 1):
+                here = context[depth - d :], node
+                counts.setdefault(here, [0, 0])[bit] += 1
+                if d:
+                    children.setdefault((context[depth - d + 1 :], node), set()).add(here)
+
+    def own(here) -> float:
+        zeros, ones = counts[here]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(here) -> float:
+        if len(here[0]) == depth:
+            return own(here)
+        x, y = own(here), sum(map(weighted, sorted(children[here])))
+        return max(x, y) + math.log1p(math.exp(-abs(x - y))) - math.log(2)
+
+    def probability(context: bytes, node: int, bit: int) -> float:
+        mixed = 0.5
+        path = [(context[depth - d :], node) for d in range(depth + 1) if (context[depth - d :], node) in counts]
+        for here in reversed(path):
+            estimate = (counts[here][bit] + 0.5) / (sum(counts[here]) + 1)
+            share = 1 if here == path[-1] else math.exp(own(here) - weighted(here)) / 2
+            mixed = share * estimate + (1 - share) * mixed
+        return mixed
+
+    return [sum(math.log10(probability(*step)) for step in steps(text)) for text in texts]
+
+
+def test_context_trees_match_a_plain_version(spark):
+    texts = [None, "", "a", "the cat sat on the mat", "The cat sat on the hat", "xyz \u00e9t\u00e9 the", "the cat " * 40]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = _by_id(lm_score.score_texts(table, F.col("doc_id") % 2 == 0))
+    lower = [(t or "").encode().lower() for t in texts]
+    for i, expected in enumerate(_tree_scores(lower[::2], lower)):
+        assert math.isclose(rows[i].score, expected, rel_tol=1e-6)
+
+
+def test_language_model_beats_single_words_on_held_out_texts(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    scores = lm_score.score_texts(table, F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1")
+    model, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > base
+
+
 def test_language_model(docs, empty):
     rows = _by_id(lm_score.score_texts(docs, F.col("doc_id") % 2 == 0))
     count = Counter(w for i, t in enumerate(TEXTS) if i % 2 == 0 for w in [*(t or "").encode().lower().split(), b""])
