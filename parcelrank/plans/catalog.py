@@ -28,6 +28,7 @@ from parcelrank.operators import audits as A
 from parcelrank.operators import buildings as B
 from parcelrank.operators import conform as P
 from parcelrank.operators import portfolio as PF
+from parcelrank.operators.coverage import coverage_gaps, violations_in_gaps
 from parcelrank.operators.headers import binding_report, header_report
 from parcelrank.operators.managers import MANAGER_COLUMNS
 from parcelrank.operators.regions import load_regions
@@ -51,6 +52,8 @@ from parcelrank.sources.tables import (
 
 # Moment for the "scores as they stood" report: violation rows loaded after it are ignored.
 AS_OF_MOMENT = dt.datetime(2022, 1, 1, 0, 0, 0)
+# End of the period in which gaps between registrations are looked for.
+COVERAGE_UNTIL = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -323,6 +326,40 @@ def manager_portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_history(job.contacts, filings, job.lots, job.regions, job.cfg)
 
 
+def manager_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every manager's score, tier and position at each year end.
+
+    Each year is a scoring run of its own over the registrations filed and the
+    violations inspected by then; undated rows count in none. A year by whose end
+    no manager had a target building has no rows.
+    """
+    inputs = load_inputs(spark, data_dir)
+    filed, inspected = (F.col(c).cast("timestamp_ntz") for c in ("lastregistrationdate", "inspectiondate"))
+    dated = inputs.registrations.select(F.year(filed).alias("year")).unionByName(
+        inputs.table("violations").select(F.year(inspected).alias("year"))
+    )
+    columns = ["position", "manager", "buildings", "total_units", "avg_units", "violations"]
+    columns += ["violation_score", "revenue_score", "density_score", "total_score", "tier"]
+    schema = "year int, position int, manager string, buildings bigint, total_units double, avg_units double, violations bigint, "
+    schema += "violation_score int, revenue_score int, density_score int, total_score int, tier string"
+    history = spark.createDataFrame([], schema)
+    for (year,) in dated.filter("year IS NOT NULL").distinct().orderBy("year").collect():
+        end = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        job = ScoringJob(spark, data_dir, inputs=inputs, registrations_filter=filed < end, violations_filter=inspected < end)
+        if not job.managers_unchecked.isEmpty():
+            history = history.unionByName(job.scores.select(F.lit(year).alias("year"), *columns))
+    return history
+
+
+def registration_gaps(spark: SparkSession, data_dir: str, until: dt.datetime = COVERAGE_UNTIL) -> DataFrame:
+    """Periods before ``until`` in which a building had no valid registration, with the violations found in them."""
+    moment = F.lit(str(until)).cast("timestamp_ntz")
+    filings = P.prepare_registrations(
+        _table(spark, data_dir, "registrations"), keep=("lastregistrationdate", "registrationenddate")
+    )
+    return violations_in_gaps(coverage_gaps(filings, moment), P.prepare_violations(_table(spark, data_dir, "violations")), moment)
+
+
 def late_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_violation_rows(_table(spark, data_dir, "violations"))
 

@@ -28,7 +28,8 @@ class ScoringJob:
 
     ``with_violations=False`` scores as if no violation data existed;
     ``violations_filter`` restricts the violation rows (e.g. to those that had
-    arrived by some moment) before they are counted.
+    arrived by some moment) before they are counted, ``registrations_filter``
+    the registration filings.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class ScoringJob:
         cfg: ScoringConfig = DEFAULT_CONFIG,
         with_violations: bool = True,
         violations_filter: Column | None = None,
+        registrations_filter: Column | None = None,
         inputs: InputTables | None = None,
         regions: Regions | None = None,
     ):
@@ -48,6 +50,7 @@ class ScoringJob:
         self._regions = regions
         self.with_violations = with_violations
         self.violations_filter = violations_filter
+        self.registrations_filter = registrations_filter
         # Folders this job wrote under the checkpoint directory for its own stages.
         self.saved_folders: list[str] = []
 
@@ -67,7 +70,8 @@ class ScoringJob:
 
     @cached_property
     def registrations(self) -> DataFrame:
-        return P.prepare_registrations(self.inputs.registrations)
+        r = self.inputs.registrations
+        return P.prepare_registrations(r if self.registrations_filter is None else r.filter(self.registrations_filter))
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -127,11 +131,16 @@ class ScoringJob:
     def managers(self) -> DataFrame:
         """Ranked managers. Ranking writes the table, so a non-empty result already proves the
         parcel join matched; only an empty one pays for the full join check (which then fails)."""
-        ranked = rank_by_size(manager_summary(self.detail_unchecked, self.cfg))
+        ranked = self.managers_unchecked
         if ranked.isEmpty():
             self.check_join()
         return ranked
 
+    @cached_property
+    def managers_unchecked(self) -> DataFrame:
+        """Ranked managers; none, without an error, where the parcel join is empty."""
+        return rank_by_size(manager_summary(self.detail_unchecked, self.cfg))
+
     @cached_property
     def p75(self) -> float:
         return quantile_value(self.managers, self.cfg.violation_quantile)

@@ -75,7 +75,7 @@ def informative(x: str) -> str:
     return f"({strip(x)} <> '' AND lower({strip(x)}) NOT IN ('nan', 'none'))"
 
 
-def _prepared(violations: str = "violations") -> str:
+def _prepared(violations: str = "violations", registrations: str = "registrations") -> str:
     """CTEs shared by the queries: prepared tables, detail and managers."""
     lo, hi = CFG.unit_min, CFG.unit_max
     return f"""
@@ -86,7 +86,7 @@ contacts_p AS (
          {clean_text(nt('phone'))} AS phone
   FROM contacts),
 regs_p AS (
-  SELECT * FROM (SELECT {nt('registrationid')} AS registrationid, {canon(nt('bbl'))} AS bbl FROM registrations)
+  SELECT * FROM (SELECT {nt('registrationid')} AS registrationid, {canon(nt('bbl'))} AS bbl FROM {registrations})
   WHERE bbl IS NOT NULL),
 lots_p AS (
   SELECT * FROM (
@@ -157,8 +157,8 @@ ranked_scores AS (
 """
 
 
-def _with(body: str, violations: str = "violations") -> str:
-    return "WITH " + _prepared(violations).strip() + "\n" + body.strip() + "\n"
+def _with(body: str, violations: str = "violations", registrations: str = "registrations") -> str:
+    return "WITH " + _prepared(violations, registrations).strip() + "\n" + body.strip() + "\n"
 
 
 _MANAGER_COLS = (
@@ -444,6 +444,40 @@ SELECT manager, CAST(year AS INTEGER) AS year, count(*) AS buildings,
 FROM ex GROUP BY 1, 2"""
 )
 
+def _scores_at_end_of(year: int) -> str:
+    return _with(
+        f"""
+SELECT {year} AS year, position, manager, buildings, total_units, avg_units, violations, violation_score, revenue_score,
+       density_score, total_score, tier
+FROM ranked_scores
+WHERE {year} IN (SELECT year(lastregistrationdate) FROM registrations UNION SELECT year(inspectiondate) FROM violations)""",
+        violations=f"(SELECT * FROM violations WHERE inspectiondate < TIMESTAMP '{year + 1}-01-01 00:00:00')",
+        registrations=f"(SELECT * FROM registrations WHERE lastregistrationdate < TIMESTAMP '{year + 1}-01-01 00:00:00')",
+    )
+
+
+# Years that the registry's extracts cover.
+MANAGER_SCORE_HISTORY_SQL = " UNION ALL ".join(f"SELECT * FROM ({_scores_at_end_of(y)})" for y in range(2017, 2027))
+
+REGISTRATION_GAPS_SQL = f"""
+WITH cover AS (
+  SELECT {canon(nt('bbl'))} AS bbl, lastregistrationdate AS s, registrationenddate AS e
+  FROM registrations WHERE registrationenddate > lastregistrationdate),
+ends AS (
+  SELECT DISTINCT bbl, e FROM cover c
+  WHERE bbl IS NOT NULL AND e < TIMESTAMP '2025-01-01'
+    AND NOT EXISTS (SELECT 1 FROM cover o WHERE o.bbl = c.bbl AND o.s <= c.e AND o.e > c.e)),
+gaps AS (
+  SELECT bbl, e AS gap_start,
+         (SELECT min(s) FROM cover o WHERE o.bbl = ends.bbl AND o.s > ends.e AND o.s < TIMESTAMP '2025-01-01') AS gap_end
+  FROM ends),
+found AS (SELECT {parts_key(nt('boro'), nt('block'), nt('lot'))} AS bbl, inspectiondate AS found_at FROM violations)
+SELECT g.bbl, gap_start, gap_end, count(found_at) AS violations
+FROM gaps g LEFT JOIN found f
+  ON f.bbl = g.bbl AND found_at >= gap_start AND found_at < coalesce(gap_end, TIMESTAMP '2025-01-01')
+GROUP BY g.bbl, gap_start, gap_end
+"""
+
 LATE_VIOLATION_ROWS_SQL = """
 SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month, count(*) AS rows,
        CAST(count_if(inspectiondate IS NOT NULL AND loaded_at > inspectiondate + INTERVAL 90 DAY) AS BIGINT) AS late_rows,
@@ -550,6 +584,8 @@ REFERENCE_SQL: dict[str, str] = {
     "manager_building_links": MANAGER_BUILDING_LINKS_SQL,
     "violation_class_mix": VIOLATION_CLASS_MIX_SQL,
     "manager_portfolio_history": MANAGER_PORTFOLIO_HISTORY_SQL,
+    "manager_score_history": MANAGER_SCORE_HISTORY_SQL,
+    "registration_gaps": REGISTRATION_GAPS_SQL,
     "late_violation_rows": LATE_VIOLATION_ROWS_SQL,
     "violation_stream_counts": VIOLATION_STREAM_COUNTS_SQL,
     "violation_window_counts": VIOLATION_WINDOW_COUNTS_SQL,
