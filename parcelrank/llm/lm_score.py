@@ -181,9 +181,9 @@ def _gram_scores(grams: DataFrame) -> DataFrame:
                     mixed = _mix(mixed, *level, np.searchsorted(nodes, node), bit)
                     node = _shorter(node)
                 total += np.log(np.where(mixed > 0, mixed, 0.5))
-            yield pa.record_batch([part[0], total / LN10], ["key", "value"])
+            yield pa.record_batch([part[0], (total / LN10).astype(np.float32)], ["key", "value"])
 
-    return dealt.mapInArrow(score, "key bigint, value double")
+    return dealt.mapInArrow(score, "key bigint, value float")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,14 +206,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     totals, _ = materialize(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
     words = totals.filter(F.col("kind") == WORD)
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = words.select("kind", "key", F.col("n").cast("double").alias("value")).unionByName(
+    values = words.select("kind", "key", F.col("n").cast("float").alias("value")).unionByName(
         _gram_scores(totals.filter(F.col("kind") == GRAM).select("key", "n")).select(F.lit(GRAM).alias("kind"), "key", "value")
     )
-    values, _ = materialize(values, "values")
     answers = asked.select("part", "kind", "key").join(values, ["kind", "key"])
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
         kinds, keys, value = (right[c].to_numpy() for c in ("kind", "key", "value"))
+        value = value.astype(np.float64)
         known = {}
         for kind in (WORD, GRAM):
             mine = kinds == kind
