@@ -1,11 +1,13 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Each page's tree of blocks is aligned with
-that of the host's reference page by simple tree matching. Text that is the same
-at the same place in most pages of the host belongs to the template; places
-where the text varies are slots. Slots in menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments are not content, and if a page marks
-its article or main part, only slots within it are.
+Pages of one host share templates. A text that most of the host's different pages
+repeat at the same place belongs to a template; the other texts fill its slots.
+A place is the chain of blocks around a text, with their names.
+Pages with the same article count once, however many copies the host has.
+
+Slots in menus, headers, footers, sidebars, notices, adverts, forms and reader
+comments are not content, and if a page marks its article or main part, only slots
+within it are.
 """
 
 from __future__ import annotations
@@ -13,17 +15,18 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelrank.llm.textblocks import blocks
 from parcelrank.operators.lineage import materialize
 
-TEMPLATE_SHARE = 0.5  # text repeated at its place in more than this share of a host's pages is template
-TEMPLATE_PAGES = 3  # fewer pages of a host prove nothing
+TEMPLATE_SHARE = 0.5  # text repeated at its place in more than this share of a host's different pages is template
+TEMPLATE_PAGES = 5  # repeats in fewer different pages prove nothing
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
@@ -35,36 +38,42 @@ BLOCKS = frozenset(
     "html head body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul button".split()
 )
-OUTSIDE = frozenset("head nav header footer aside form menu dialog button fieldset".split())
+OUTSIDE = frozenset("head nav header footer aside menu dialog button".split())
+FORMS = frozenset("form fieldset".split())
 OUTSIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs header masthead "
-    "footer sidebar aside widget comment comments disqus reply replies cookie cookies consent notice notices alert popup modal newsletter "
-    "subscribe related share sharing social login search form contentinfo complementary".split()
+    "banner nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget notice notices "
+    "related share sharing social login search form contentinfo complementary".split()
+)
+ADDED_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo comment comments disqus reply replies cookie cookies consent "
+    "alert popup modal newsletter subscribe".split()
 )
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+# How surely a block is no content. Comments and adverts can be longer than the article, so their names weigh more.
+CLEAR, NAMED, ADDED, NEVER = range(4)
+
 
 @dataclass(slots=True)
 class Block:
-    """A block element, or a run of text (``label`` is empty)."""
+    """A block element; ``parent`` is its number in page order and ``place`` a hash of the chain of blocks down to it."""
 
-    label: str
-    text: str = ""
-    content: bool = True
-    children: list[Block] = field(default_factory=list)
+    tag: str
+    parent: int
+    place: int
+    doubt: int
 
 
-def parse(page: str | None) -> tuple[Block, list[Block]]:
-    """The tree of blocks of a page and its runs of text in page order."""
-    root = Block("#page")
-    stack, texts, run = [("", root)], [], []
+def parse(page: str | None) -> tuple[list[Block], list[tuple[str, int]]]:
+    """The blocks of a page in page order, and its runs of text, each with the number of its block."""
+    found, texts, run = [Block("", 0, 0, CLEAR)], [], []
+    stack = [("", 0)]
 
     def close_run() -> None:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            texts.append(Block("", text, stack[-1][1].content))
-            stack[-1][1].children.append(texts[-1])
+            texts.append((text, stack[-1][1]))
 
     for m in TOKEN.finditer(page or ""):
         tag = (m[3] or "").lower()
@@ -84,123 +93,117 @@ def parse(page: str | None) -> tuple[Block, list[Block]]:
             if stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ()):
                 stack.pop()
             names = " ".join(x.strip("\"'").lower() for x in NAMES.findall(m[4]))
-            article = any(t in ("article", "main") for t, _ in stack)
-            aside = (tag in OUTSIDE and not (article and tag == "header")) or not OUTSIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
-            if tag in ("body", "html", "main"):
-                aside = False
-            block = Block(f"{tag} {names}", content=stack[-1][1].content and not aside)
-            stack[-1][1].children.append(block)
+            doubt = _doubt(tag, names, any(t in ("article", "main") for t, _ in stack))
+            parent = stack[-1][1]
+            label = f"{found[parent].place} {tag} {re.sub(r'[0-9]+', '', names)}"  # numbers in names tell pages apart, not places
+            found.append(Block(tag, parent, _hash(label), doubt))
             if tag != "hr":
-                stack.append((tag, block))
+                stack.append((tag, len(found) - 1))
     close_run()
-    return root, texts
-
-
-def match(a: Block, b: Block, same: list[Block]) -> int:
-    """Size of the largest top-down matching of two trees; ``same`` gets the texts of ``a`` that ``b`` repeats in place."""
-    if a.label != b.label:
-        return 0
-    if not a.label:
-        if a.text == b.text:
-            same.append(a)
-        return 1 + (a.text == b.text)
-    x, y, total = a.children, b.children, 1
-    lo = 0
-    while lo < min(len(x), len(y)) and x[lo].label == y[lo].label:  # equal siblings match in order
-        total += match(x[lo], y[lo], same)
-        lo += 1
-    x, y = x[lo:], y[lo:]
-    while x and y and x[-1].label == y[-1].label:
-        total += match(x[-1], y[-1], same)
-        x, y = x[:-1], y[:-1]
-    if not x or not y:
-        return total
-    best = [[(0, None)] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i, p in enumerate(x):
-        for j, q in enumerate(y):
-            found: list[Block] = []
-            both = best[i][j][0] + match(p, q, found)
-            up, left = best[i][j + 1][0], best[i + 1][j][0]
-            best[i + 1][j + 1] = (both, found) if both > max(up, left) else (max(up, left), "up" if up >= left else "left")
-    i, j = len(x), len(y)
-    while i and j:
-        step = best[i][j][1]
-        if isinstance(step, list):
-            same.extend(step)
-        i, j = i - (step != "left"), j - (step != "up")
-    return total + best[-1][-1][0]
-
-
-def main_text(page: str | None, reference: str | None = None, template: set[str] = frozenset()) -> str:
-    """The page's content blocks, one per line, without texts that match a template text of the reference page."""
-    root, texts = parse(page)
-    fixed: set[int] = set()
-    if template:
-        same: list[Block] = []
-        match(root, parse(reference)[0], same)
-        fixed = {id(t) for t in same if t.text in template}
-    marked = [t for t in _article_texts(root) if t.content]
-    return "\n".join(t.text for t in marked or texts if t.content and id(t) not in fixed)
-
-
-def _article_texts(block: Block) -> Iterator[Block]:
-    """Texts within article elements, or within the main element if there is no article."""
-    for tag in ("article", "main"):
-        found = list(_within(block, tag, False))
-        if any(t.content for t in found):
-            return iter(found)
-    return iter(())
+    return found, texts
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
+def _doubt(tag: str, names: str, in_article: bool) -> int:
+    if tag in ("body", "html", "main"):
+        return CLEAR
+    if tag in OUTSIDE and not (in_article and tag == "header"):
+        return NEVER
+    words = set(re.split(r"[\s_-]+", names))
+    if in_article:
+        words.discard("header")  # an article's own header holds its title
+    if not ADDED_NAMES.isdisjoint(words):
+        return ADDED
+    return CLEAR if tag not in FORMS and OUTSIDE_NAMES.isdisjoint(words) else NAMED
+
 
+def _levels(found: list[Block], doubt: list[int]) -> list[int]:
+    """The strongest doubt among each block and the blocks around it."""
+    out = doubt[:1]
+    for b, own in zip(found[1:], doubt[1:]):
+        out.append(max(own, out[b.parent]))
+    return out
 
-def _within(block: Block, tag: str, inside: bool) -> Iterator[Block]:
-    if not block.label and inside:
-        yield block
-    inside = inside or block.label.partition(" ")[0] == tag
-    for child in block.children:
-        yield from _within(child, tag, inside)
+
+def _judge(found: list[Block], texts: list[tuple[str, int]]) -> list[int]:
+    """The doubt about each block's own text."""
+    return _levels(found, [b.doubt for b in found])
+
+
+def _within(found: list[Block], tops: set[int]) -> set[int]:
+    """The given blocks and all blocks in them."""
+    out = set(tops)
+    for i in range(1, len(found)):
+        if found[i].parent in out:
+            out.add(i)
+    return out
+
+
+def _content(found: list[Block], texts: list[tuple[str, int]]) -> str:
+    level = _judge(found, texts)
+    content = [(t, b) for t, b in texts if level[b] == CLEAR]
+    for tag in ("article", "main"):
+        if tops := {i for i, b in enumerate(found) if b.tag == tag}:
+            inside = _within(found, tops)
+            if marked := [t for t, b in content if b in inside]:
+                return "\n".join(marked)
+    return "\n".join(t for t, _ in content)
+
+
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+    """The page's content, one run of text per line, without the template's texts (given by ``text_key``)."""
+    found, texts = parse(page)
+    return _content(found, [(t, b) for t, b in texts if not template or text_key(found[b], t) not in template])
+
+
+def text_key(block: Block, text: str) -> int:
+    """A 64-bit hash of a text and its place."""
+    return _hash(f"{block.place} {text}")
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page its host, a hash of its article, and the places of its texts with the texts' keys (null for the place itself)."""
+    for b in blocks(batches, "html"):
+        articles, places, keys = [], [], []
+        for page in b.column("html").to_pylist():
+            found, texts = parse(page)
+            seen = sorted({(found[i].place, text_key(found[i], t)) for t, i in texts})
+            here = sorted({p for p, _ in seen})
+            articles.append(_hash(_content(found, texts)))
+            places.append([p for p, _ in seen] + here)
+            keys.append([k for _, k in seen] + [None] * len(here))
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (places, keys)]
+        yield pa.record_batch([b.column("host"), pa.array(articles, pa.int64()), *lists], ["host", "article", "places", "keys"])
+
+
+def _templates(rows: DataFrame) -> DataFrame:
+    """The keys of each host's template texts."""
+    pages = rows.filter("length(html) > 0").select("host", "html")
+    pages = pages.mapInArrow(_places, "host string, article bigint, places array<bigint>, keys array<bigint>")
+    different, _ = materialize(pages.groupBy("host", "article").agg(F.min(F.struct("places", "keys")).alias("page")), "different-pages")
+    each = different.select("host", F.explode(F.arrays_zip("page.places", "page.keys")).alias("at"))
+    counts = each.filter("at.keys is not null").groupBy("host", F.col("at.keys").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    totals = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    fixed = counts.filter(F.col("n") >= TEMPLATE_PAGES).join(totals, "host").filter(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
+    return materialize(fixed.groupBy("host").agg(F.collect_list("key").alias("template")), "templates")[0]
 
 
 def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url and ``text`` (empty if there is none).
 
-    Null pages are empty. Pages without a host in their url share one template.
+    Null pages are empty. Pages without a host in their url share their templates.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(page_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    hosts = rows.groupBy("host").agg(F.min_by("html", "page").alias("reference"), F.count(F.lit(1)).alias("pages"))
-    hosts, _ = materialize(hosts, "hosts")
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, Block] = {}
-        for b in blocks(batches, "html"):
-            out = []
-            for name, page, reference in zip(*(b.column(c).to_pylist() for c in ("host", "html", "reference"))):
-                if name not in cache:
-                    if len(cache) == 200:
-                        cache.clear()
-                    cache[name] = parse(reference)[0]
-                same: list[Block] = []
-                match(parse(page)[0], cache[name], same)
-                out += [(name, text) for text in {t.text for t in same}]
-            if out:
-                yield pa.record_batch([pa.array(c, pa.string()) for c in zip(*out)], ["host", "text"])
-
-    aligned = rows.join(hosts.filter(F.col("pages") >= TEMPLATE_PAGES), "host").select("host", "html", "reference")
-    found = aligned.mapInArrow(repeated, "host string, text string").groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
-    fixed = found.join(hosts.select("host", "pages"), "host").filter(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
-    templates = fixed.groupBy("host").agg(F.collect_set("text").alias("template"))
-    wrappers, _ = materialize(
-        hosts.join(templates, "host").select("host", "reference", "template"), "wrappers"
-    )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "html"):
-            text = [
-                main_text(page, reference, frozenset(template or ()))
-                for page, reference, template in zip(*(b.column(c).to_pylist() for c in ("html", "reference", "template")))
-            ]
+            text = [main_text(page, frozenset(t or ())) for page, t in zip(*(b.column(c).to_pylist() for c in ("html", "template")))]
             yield pa.record_batch([b.column("page"), b.column("url"), pa.array(text, pa.string())], ["page", "url", "text"])
 
     page_type = rows.schema["page"].dataType.simpleString()
-    out = rows.join(wrappers, "host", "left").mapInArrow(extract, f"page {page_type}, url string, text string")
+    out = rows.join(_templates(rows), "host", "left").mapInArrow(extract, f"page {page_type}, url string, text string")
     return out.withColumnRenamed("page", page_col).withColumnRenamed("url", url_col)

@@ -204,6 +204,20 @@ def test_main_text(spark):
     assert got == {**{i: f"Story {i} & more\nNext {i} part" for i in range(5)}, 10: "", 11: "T\na b"}
 
 
+
+def _page_texts(spark, pages: list[str | None]) -> list[str]:
+    """The extracted texts of made-up pages of one host."""
+    rows = [(i, f"http://news.example/{i}", p) for i, p in enumerate(pages)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_main_text_of_copies_on_one_host(spark):
+    copies = [f"<article><h1>Title</h1><p>Same story</article><div class=ad>Offer {i // 2}</div>" for i in range(12)]
+    others = [f"<article><h1>Title {i}</h1><p>Story {i}</article>" for i in range(3)]
+    assert _page_texts(spark, copies + others) == ["Title\nSame story"] * 12 + [f"Title {i}\nStory {i}" for i in range(3)]
+    assert _page_texts(spark, ["<h2>News</h2><p>a", "<h2>News</h2><p>a", "<h2>News</h2><p>b"]) == ["News\na", "News\na", "News\nb"]
+
 def _tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
     """Log10 probability of each text by context-tree weighting, node by node."""
     depth = lm_score.DEPTH
