@@ -7,7 +7,9 @@ Pages with the same article count once, however many copies the host has.
 
 Slots in menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments are not content, and if a page marks its article or main part, only slots
-within it are.
+within it are. Names can mislead (``has-sidebar`` on the wrapper of everything), so
+a block that holds the article, the main part or most of the text stays, and the
+blocks in it are judged on their own.
 """
 
 from __future__ import annotations
@@ -52,6 +54,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 # How surely a block is no content. Comments and adverts can be longer than the article, so their names weigh more.
 CLEAR, NAMED, ADDED, NEVER = range(4)
+WRAPPER_SHARE = {NAMED: 0.5, ADDED: 0.9}  # a block with more than this share of the text is a wrapper, whatever its name
 
 
 @dataclass(slots=True)
@@ -129,8 +132,45 @@ def _levels(found: list[Block], doubt: list[int]) -> list[int]:
 
 
 def _judge(found: list[Block], texts: list[tuple[str, int]]) -> list[int]:
-    """The doubt about each block's own text."""
-    return _levels(found, [b.doubt for b in found])
+    """The doubt that is left for each block's own text, once wrappers are told from what their names say."""
+    own = [0] * len(found)
+    for text, b in texts:
+        own[b] += len(text)
+    doubt = [b.doubt for b in found]
+
+    def sizes(most: int) -> list[int]:
+        out = [n if level <= most else 0 for n, level in zip(own, _levels(found, doubt))]
+        for i in range(len(found) - 1, 0, -1):
+            out[found[i].parent] += out[i]
+        return out
+
+    def wrappers(kind: int, size: list[int], part: int) -> set[int]:
+        return {i for i in _within(found, {part}) if doubt[i] == kind and size[i] > WRAPPER_SHARE[kind] * size[part]}
+
+    def clear(block: int) -> None:
+        while block:
+            doubt[block], block = CLEAR, found[block].parent
+
+    if ADDED in doubt:
+        for i in wrappers(ADDED, sizes(ADDED), 0):
+            doubt[i] = CLEAR
+    if NAMED not in doubt:
+        return _levels(found, doubt)
+    size, level = sizes(NAMED), _levels(found, doubt)
+    part = max((i for i, b in enumerate(found) if b.tag == "main" and level[i] <= NAMED and size[i]), key=size.__getitem__, default=0)
+    clear(part)
+    around = wrappers(NAMED, size, part)
+    level = _levels(found, [CLEAR if i in around else d for i, d in enumerate(doubt)])
+    # An article in a block that is no wrapper is the page's article only if it outweighs all other content.
+    other = sum(n for n, v in zip(own, level) if v == CLEAR)
+    articles = [i for i, b in enumerate(found) if b.tag == "article" and size[i] and (level[i] == CLEAR or level[i] == NAMED and size[i] > other)]
+    if articles:
+        part = max(articles, key=size.__getitem__)
+        clear(part)
+        around = wrappers(NAMED, size, part)
+    for i in around:
+        doubt[i] = CLEAR
+    return _levels(found, doubt)
 
 
 def _within(found: list[Block], tops: set[int]) -> set[int]:

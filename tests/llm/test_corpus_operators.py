@@ -218,6 +218,20 @@ def test_main_text_of_copies_on_one_host(spark):
     assert _page_texts(spark, copies + others) == ["Title\nSame story"] * 12 + [f"Title {i}\nStory {i}" for i in range(3)]
     assert _page_texts(spark, ["<h2>News</h2><p>a", "<h2>News</h2><p>a", "<h2>News</h2><p>b"]) == ["News\na", "News\na", "News\nb"]
 
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'>{}<div class=sidebar>links</div></div>",
+        "<form><div class='no-sidebar'><article>{}</article></div><div class=comments><p>hi</div></form>",
+        "<div class='search-results'><div class=ad>buy</div>{}</div>",
+        "<main><form>{}</form></main><div class=related><article>card</article></div>",
+        "<div class='content has-sidebar'>{}</div><div id=comments>" + "<p>long replies of readers" * 9 + "</div>",
+    ],
+)
+def test_main_text_in_wrappers_with_misleading_names(page):
+    assert page_text.main_text(page.format("<p>A made-up story<p>with two parts")) == "A made-up story\nwith two parts"
+
 def _tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
     """Log10 probability of each text by context-tree weighting, node by node."""
     depth = lm_score.DEPTH
