@@ -2,7 +2,8 @@
 
 Pages of one host share templates. A text that most of the host's different pages
 repeat at the same place belongs to a template; the other texts fill its slots.
-A place is the chain of blocks around a text, with their names.
+A place is the chain of blocks around a text, with their names, and only pages that
+have the place are counted for it, so each layout of a host gets its own template.
 Pages with the same article count once, however many copies the host has.
 
 Slots in menus, headers, footers, sidebars, notices, adverts, forms and reader
@@ -223,11 +224,12 @@ def _templates(rows: DataFrame) -> DataFrame:
     """The keys of each host's template texts."""
     pages = rows.filter("length(html) > 0").select("host", "html")
     pages = pages.mapInArrow(_places, "host string, article bigint, places array<bigint>, keys array<bigint>")
-    different, _ = materialize(pages.groupBy("host", "article").agg(F.min(F.struct("places", "keys")).alias("page")), "different-pages")
+    different = pages.groupBy("host", "article").agg(F.min(F.struct("places", "keys")).alias("page"))
     each = different.select("host", F.explode(F.arrays_zip("page.places", "page.keys")).alias("at"))
-    counts = each.filter("at.keys is not null").groupBy("host", F.col("at.keys").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    totals = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    fixed = counts.filter(F.col("n") >= TEMPLATE_PAGES).join(totals, "host").filter(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
+    counts = each.groupBy("host", F.col("at.places").alias("place"), F.col("at.keys").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    counts, _ = materialize(counts.filter(F.col("n") >= TEMPLATE_PAGES), "repeated-texts")
+    totals = counts.filter("key is null").select("host", "place", F.col("n").alias("pages"))
+    fixed = counts.filter("key is not null").join(totals, ["host", "place"]).filter(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
     return materialize(fixed.groupBy("host").agg(F.collect_list("key").alias("template")), "templates")[0]
 
 

@@ -232,6 +232,13 @@ def test_main_text_of_copies_on_one_host(spark):
 def test_main_text_in_wrappers_with_misleading_names(page):
     assert page_text.main_text(page.format("<p>A made-up story<p>with two parts")) == "A made-up story\nwith two parts"
 
+
+def test_main_text_of_several_layouts_on_one_host(spark):
+    first = [f"<div class=post-{i}><p>We ship worldwide<p>Story {i}</div>" for i in range(6)]
+    second = [f"<table><tr><td>Call us<td><h2>Item {i}</h2></table>" for i in range(9)]
+    expected = ["", "", "Not found", *(f"Story {i}" for i in range(6)), *(f"Item {i}" for i in range(9))]
+    assert _page_texts(spark, [None, "", "<b>Not found</b>", *first, *second]) == expected
+
 def _tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
     """Log10 probability of each text by context-tree weighting, node by node."""
     depth = lm_score.DEPTH
