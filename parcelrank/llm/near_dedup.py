@@ -36,12 +36,13 @@ from pyspark.sql import functions as F
 
 from parcelrank.llm.textblocks import WordHashes, blocks, mix
 from parcelrank.operators.components import component_labels
-from parcelrank.operators.lineage import materialize
+from parcelrank.operators.lineage import materialize, numbered_rows
 
 BANDS, BAND_ROWS = 32, 4
 BINS = BANDS * BAND_ROWS
 STEP = np.uint64(0x9E3779B97F4A7C15)
 UNFILLED = np.uint64(2**64 - 1)
+NODE = "struct<no_id: boolean, id: bigint, row: bigint>"  # sorts by id, null ids last, and tells rows with the same id apart
 
 
 def shingles(text: str | None, k: int, hashes: WordHashes) -> np.ndarray:
@@ -78,7 +79,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketch_rows(k: int, id_type: pa.DataType, schema: pa.Schema):
+def _sketch_rows(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in blocks(batches):
@@ -97,7 +98,7 @@ def _sketch_rows(k: int, id_type: pa.DataType, schema: pa.Schema):
                     content[i] = sets[i].sum(), mix(sets[i]).sum()
             yield pa.record_batch(
                 [
-                    b.column("id").cast(id_type),
+                    b.column("id"),
                     pa.array(n, pa.int64()),
                     pa.array(content[:, 0].view(np.int64)),
                     pa.array(content[:, 1].view(np.int64)),
@@ -106,7 +107,7 @@ def _sketch_rows(k: int, id_type: pa.DataType, schema: pa.Schema):
                         pa.array(bands.reshape(-1).view(np.int64)),
                     ),
                 ],
-                schema=schema,
+                ["id", "n_shingles", "c0", "c1", "bands"],
             )
 
     return run
@@ -173,25 +174,34 @@ def near_groups(
 
     Documents are linked when ``100 * |intersection| >= percent * |union|`` of
     their ``words``-word shingle sets; a component is everything reachable over
-    links, named by its smallest id, whose document is the kept one. Null and
+    links, named by its smallest id, whose document is the kept one. Exactly one
+    row of a component is kept, also if ids repeat; null ids come last. Null and
     empty texts have no shingles and stay alone. Ids are integers. An empty
     input gives an empty result; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    schema = pa.schema(
-        [("id", pa.int64()), ("n_shingles", pa.int64()), ("c0", pa.int64()), ("c1", pa.int64()), ("bands", pa.list_(pa.int64()))]
+    found = _components(numbered_rows(docs.select(id_col, text_col)), id_col, text_col, words, percent)
+    number = lambda node: F.when(~F.col(node)["no_id"], F.col(node)["id"])
+    return found.select(
+        number("id").alias(id_col), "n_shingles", number("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )
-    rows, _ = materialize(
+
+
+def _components(rows: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """``id``, ``n_shingles`` and ``component`` of each numbered row, where rows are named by ``NODE`` values."""
+    number = F.col("doc")[id_col].cast("bigint")
+    node = F.struct(number.isNull().alias("no_id"), F.coalesce(number, F.lit(0)).alias("id"), "row")
+    texts = rows.select(node.alias("id"), F.col("doc")[text_col].alias("text"))
+    sketched, _ = materialize(
         texts.mapInArrow(
-            _sketch_rows(words, pa.int64(), schema),
-            "id bigint, n_shingles bigint, c0 bigint, c1 bigint, bands array<bigint>",
+            _sketch_rows(words),
+            f"id {NODE}, n_shingles bigint, c0 bigint, c1 bigint, bands array<bigint>",
         ),
         "sketches",
     )
 
     # Documents with the same shingle set are one node, named by its smallest id.
     content = ["n_shingles", "c0", "c1"]
-    filled = rows.filter("n_shingles > 0")
+    filled = sketched.filter("n_shingles > 0")
     nodes, _ = materialize(
         filled.groupBy(*content).agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands")), "nodes"
     )
@@ -203,15 +213,13 @@ def near_groups(
     weights = entries.groupBy("node").agg(F.sum("n").alias("weight"))
     entries, _ = materialize(entries.join(weights, "node").select("bucket", "node", "weight"), "weighted-buckets")
     centres, _ = materialize(
-        entries.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("node")))["col2"].alias("minus")).select(
-            "bucket", (-F.col("minus")).alias("centre")
-        ),
+        entries.groupBy("bucket").agg(F.min(F.struct((-F.col("weight")).alias("lightness"), "node"))["node"].alias("centre")),
         "centres",
     )
     members = entries.select("node").distinct()
     sets, _ = materialize(
         texts.join(members.withColumnRenamed("node", "id"), "id", "left_semi").mapInArrow(
-            _set_rows(words), "id bigint, shingles array<bigint>"
+            _set_rows(words), f"id {NODE}, shingles array<bigint>"
         ),
         "shingle-sets",
     )
@@ -257,18 +265,17 @@ def near_groups(
     more, _ = materialize(more.select(F.col("x").alias("a"), F.col("y").alias("b")), "more-links")
     labels, _ = materialize(component_labels(members, links.unionByName(more)), "groups")
 
-    by_node = nodes.join(labels, "node", "left").select(*content, F.coalesce("label", "node").alias("component_id"))
+    by_node = nodes.join(labels, "node", "left").select(*content, F.coalesce("label", "node").alias("component"))
     by_node, _ = materialize(by_node, "labelled-nodes")
-    alone = rows.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    grouped = filled.join(by_node, content).select("id", "n_shingles", "component_id")
-    return grouped.unionByName(alone).select(
-        F.col("id").alias(id_col), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
-    )
+    alone = sketched.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component"))
+    grouped = filled.join(by_node, content).select("id", "n_shingles", "component")
+    return grouped.unionByName(alone)
 
 
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
     """The documents with one document of each near-duplicate group; all columns stay as they are."""
-    dropped = near_groups(docs, id_col, text_col, words, percent).filter("not kept").select(F.col(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    rows = numbered_rows(docs)
+    dropped = _components(rows, id_col, text_col, words, percent).filter("id != component").select("id.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelrank.sources.files import new_scratch_dir
 
@@ -18,3 +19,11 @@ def materialize(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
     path = new_scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path), path
+
+
+def numbered_rows(df: DataFrame, purpose: str = "rows") -> DataFrame:
+    """The rows of ``df`` as column ``doc``, written once with a number of their own in ``row``.
+
+    The numbers tell rows apart whose ids repeat or are null.
+    """
+    return materialize(df.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), purpose)[0]

@@ -114,6 +114,15 @@ def test_near_groups_far_from_their_centre(spark):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == expected
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_copies, near_dedup.drop_near_copies])
+def test_copies_with_repeated_and_null_ids(spark, drop):
+    """One row of each text stays, whatever the ids of these made-up rows are."""
+    a, b, c = ("one text " * 9, "two words " * 9, "three more words " * 9)
+    rows = [(1, a), (1, a), (1, b), (None, b), (None, b), (None, c), (None, c), (2, a)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+
+
 def test_benchmark_hits(spark, docs, empty):
     items = [(1, " ".join(TEXTS[0].split()[:15])), (10, "one"), (2, None), (3, "..."), (4, TEXTS[50])]
     found, spans = defaultdict(set), defaultdict(set)
