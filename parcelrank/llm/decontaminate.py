@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelrank.llm.textblocks import blocks
+from parcelrank.operators.lineage import numbered_rows
 
 WINDOW = 10
 SAMPLE_EVERY = 8
@@ -143,8 +144,14 @@ def benchmark_hits(
     ``item_ids`` are the items with occurring windows, as sorted strings. Null
     texts have no words; items without words never occur.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = numbered_rows(docs.select(id_col, text_col))
+    return _hits(rows, items, id_col, text_col, item_col, window).select(F.col("id.id").alias(id_col), "n_words", "spans", "item_ids")
+
+
+def _hits(rows: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str = "item_id", window: int = WINDOW) -> DataFrame:
+    """The hits of numbered rows; ``id`` holds the ``row`` and its document's ``id``."""
+    spark = rows.sparkSession
+    texts = rows.select(F.struct("row", F.col("doc")[id_col].alias("id")).alias("id"), F.col("doc")[text_col].alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def search(phrases):
@@ -198,10 +205,11 @@ def benchmark_hits(
         )
         ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
         hits = hits.groupBy("id").agg(F.first("n_words").alias("n_words"), merged.alias("spans"), ids.alias("item_ids"))
-    return hits.withColumnRenamed("id", id_col)
+    return hits
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark window; all columns stay as they are."""
-    hit = benchmark_hits(docs, items, id_col, text_col).filter(F.size("spans") > 0).select(id_col)
-    return docs.join(hit, id_col, "left_anti").select(*docs.columns)
+    rows = numbered_rows(docs)
+    hit = _hits(rows, items, id_col, text_col).filter(F.size("spans") > 0).select("id.row")
+    return rows.join(hit, "row", "left_anti").select("doc.*")

@@ -143,6 +143,19 @@ def test_benchmark_hits(spark, docs, empty):
     assert decontaminate.benchmark_hits(empty, table).count() == 0
 
 
+def test_benchmark_hits_of_repeated_and_null_ids(spark, monkeypatch):
+    """Each of these made-up rows keeps its own result when the items need several passes."""
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 1)
+    rows = [(1, "red apple pie"), (1, "nothing here at all"), (None, "a green pear"), (None, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", "apple pie"), ("b", "red apple"), ("c", "pear")], "item_id string, text string")
+    got = sorted((r.n_words, r.doc_id, r.spans, r.item_ids) for r in decontaminate.benchmark_hits(docs, items).collect() if r.n_words != 3)
+    assert got == [(1, None, [], []), (4, 1, [], [])]
+    hits = {r.doc_id: (r.spans, r.item_ids) for r in decontaminate.benchmark_hits(docs, items).filter("n_words = 3").collect()}
+    assert hits == {1: ([[0, 3]], ["a", "b"]), None: ([[2, 3]], ["c"])}
+    assert {tuple(r) for r in decontaminate.drop_contaminated(docs, items).collect()} == {rows[1], rows[3]}
+
+
 def test_packing_and_token_totals(docs, empty):
     path = default_tokenizer_path()
     tokenizer = Tokenizer.from_file(path)
