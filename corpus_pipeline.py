@@ -9,6 +9,7 @@ so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelrank.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from parcelrank.llm.tokens import default_tokenizer_path
@@ -16,8 +17,13 @@ from parcelrank.operators.lineage import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    return language_id.keep_identified(docs, language_id.train_language_model(docs))
+    """Drop documents whose language cannot be told.
+
+    Every fifth text is held out from training and shows how sure the model is of texts in languages that it knows.
+    """
+    held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    model = language_id.train_language_model(docs.filter(~held_out))
+    return language_id.keep_identified(docs, model, certainty=language_id.least_certainty(docs.filter(held_out), model))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

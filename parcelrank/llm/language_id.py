@@ -25,6 +25,7 @@ from parcelrank.llm.textblocks import blocks, flat_bytes
 
 BUCKETS = 4096
 SAMPLE_PER_LANGUAGE = 500
+HELD_OUT = 1000
 UNKNOWN = "und"
 
 # ISO 639-1 codes by language family; a language that is not listed is a family of its own.
@@ -178,13 +179,27 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return texts.mapInArrow(run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose language can be told; null texts and texts without letters go. Columns stay."""
+def least_certainty(held_out: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> float:
+    """A certainty that texts in the model's languages practically never fall below.
+
+    It lies a little under the lowest certainty of labelled texts that the model
+    has not seen. Fewer than ``HELD_OUT`` of them prove nothing, which gives 0.
+    """
+    known = predict_languages(held_out.filter(F.col(lang_col).isNotNull()), model, text_col, id_col).filter("score > 0")
+    lowest, n = known.agg(F.min("score"), F.count(F.lit(1))).first()
+    return max(0.0, 1 - 1.1 * (1 - lowest)) if n >= HELD_OUT else 0.0
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", certainty: float = 0.0) -> DataFrame:
+    """The documents whose language can be told with this certainty; null texts and texts without letters go. Columns stay.
+
+    A model that has seen no labels rejects no text with letters.
+    """
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, text_col):
-            language, _ = model.predict(b.column(text_col))
-            yield b.filter(pa.array([x != UNKNOWN for x in language]))
+            _, score = model.predict(b.column(text_col))
+            yield b.filter(pa.array([x > 0 and x >= certainty for x in score], pa.bool_()))
 
     return docs.select(*columns).mapInArrow(run, docs.schema)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from parcelrank.llm import decontaminate, exact_dedup, language_id, lm_score, near_dedup, packing, page_text, repeats, token_counts, warc
 from parcelrank.llm.tokens import default_tokenizer_path
 from parcelrank.sources.files import new_scratch_dir
@@ -340,3 +341,18 @@ def test_languages_of_held_out_documents(spark, empty):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
     assert {r.lang_pred for r in language_id.predict_languages(odd, model).collect()} == {"und"}
     assert language_id.train_language_model(empty).machines == []
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "Some text.", None), (2, None, None), (3, "12 !?", None), (4, "Noch ein Text", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, table, "").collect()} == {1, 4}
+
+
+def test_certainty_decides_only_below_that_of_held_out_documents(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    model = language_id.train_language_model(table.filter("doc_id % 3 != 0"))
+    certainty = language_id.least_certainty(table.filter("doc_id % 3 = 0"), model)
+    scores = [r.score for r in language_id.predict_languages(table, model).filter("score > 0").collect()]
+    assert certainty > 0 and sum(x < certainty for x in scores) <= len(scores) / 1000
+    assert language_id.keep_identified(table, model, certainty=0.9).count() == sum(x >= 0.9 for x in scores)
