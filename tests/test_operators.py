@@ -227,7 +227,7 @@ def test_portfolio_history_small_example(spark):
         [("1000010001", "10021", 30.0), ("1000020002", "10028", 50.0), ("1000030003", "99999", 30.0)],
         "bbl string, zipcode string, unitsres double",
     )
-    got = {tuple(r) for r in portfolio_history(contacts, filings, lots, default_regions()).collect()}
+    got = {tuple(r) for r in portfolio_history(contacts, filings, lots, default_regions(spark)).collect()}
     assert got == {
         ("ACME", 2020, 1, 1),
         ("ACME", 2021, 1, 0),
