@@ -1,8 +1,7 @@
 """The corpus operators applied to the tables of a data folder.
 
-Each function takes ``(spark, data_dir)``, reads ``documents``, ``pages`` or
-``benchmark`` as Parquet from the folder, and returns one row per document, page
-or piece. Long results (texts, spans, ids) are given by their sizes and digests.
+Each function takes ``(spark, data_dir)`` and reads its tables as Parquet from the
+folder. Most return one row per document, page or piece. Long results (texts, spans, ids) are given by their sizes and digests.
 """
 
 from __future__ import annotations
@@ -12,15 +11,18 @@ from pyspark.sql import functions as F
 
 from parcelrank.llm import (
     decontaminate,
+    divergence,
     exact_dedup,
     language_id,
     lm_score,
     near_dedup,
     packing,
     page_text,
+    quality_rules,
     repeats,
     token_counts,
     warc,
+    whitening,
 )
 from parcelrank.llm.tokens import default_tokenizer_path
 from parcelrank.sources.files import new_scratch_dir
@@ -109,3 +111,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.predict_languages(docs, model).select(
         "doc_id", _held_out("doc_id", 3).alias("held_out"), "lang_pred", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest axes of all embeddings, scaled to variance one."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether it passes the fixed rules and the isolation forest."""
+    judged = quality_rules.judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(*base, "base_failed", "kept", "anomaly")
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the terms that mark each source."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
