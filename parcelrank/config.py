@@ -96,6 +96,16 @@ INPUT_FILE_CANDIDATES: dict[str, tuple[str, ...]] = {
     "lots": ("lots.parquet", "lots.csv", "pluto.csv"),
     "violations": ("violations.parquet", "violations.csv", "hpd_violations.csv"),
 }
+# Columns of the registry extracts that are not text, by normalized name.
+COLUMN_TYPES: dict[str, str] = {
+    "registrationcontactid": "bigint",
+    "buildingid": "bigint",
+    "violationid": "bigint",
+    "lastregistrationdate": "timestamp_ntz",
+    "registrationenddate": "timestamp_ntz",
+    "inspectiondate": "timestamp_ntz",
+    "loaded_at": "timestamp_ntz",
+}
 REGIONS_FILE_CANDIDATES: tuple[str, ...] = ("neighborhood_zips.parquet", "neighborhood_zips.csv")
 
 # Target neighborhoods used when a data folder has no neighborhood list:

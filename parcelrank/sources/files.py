@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def matching_files(spark: SparkSession, pattern: str) -> list:
     """Status of each file or folder that matches a path or glob pattern."""
     fs, p = _fs_path(spark, pattern)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from parcelrank.config import INPUT_FILE_CANDIDATES, INPUT_TABLES, NULL_TOKENS, REGIONS_FILE_CANDIDATES
 from parcelrank.functions.text import null_tokens_to_null
+from parcelrank.sources.csv_files import read_csv_table
 from parcelrank.sources.files import join_path, path_exists
 
 
@@ -25,31 +26,18 @@ class MissingInputError(FileNotFoundError):
 def apply_null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Turn exact missing-value tokens into nulls in every string column."""
     tokens = list(tokens)
-    cols = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name.replace('`', '``')}`")
-        if isinstance(f.dataType, StringType):
-            c = null_tokens_to_null(c, tokens)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
-
-
-def read_raw(spark: SparkSession, path: str, multi_line_csv: bool = True) -> DataFrame:
-    """Read one table without the token rule: Parquet by default, CSV for ``.csv`` paths.
-
-    CSV is read as text with a header; quoted fields may hold doubled quotes
-    and newlines (``multi_line_csv`` keeps such files in one task per file).
-    """
-    if path.lower().endswith(".csv"):
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("multiLine", multi_line_csv)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-    return spark.read.parquet(path)
+    # By position, as two names may differ only in case.
+    numbered = df.toDF(*(f"_{i}" for i in range(len(df.columns))))
+    cols = [
+        (null_tokens_to_null(f"_{i}", tokens) if isinstance(f.dataType, StringType) else F.col(f"_{i}")).alias(f.name)
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return numbered.select(*cols)
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read one table without the token rule: Parquet by default, CSV (a file or a folder of files) for ``.csv`` paths."""
+    return read_csv_table(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
