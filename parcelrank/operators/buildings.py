@@ -78,24 +78,38 @@ def matched_rows(
     cfg: ScoringConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Contact x registration x target parcel rows with region, violation count and mixed-use flag."""
-    lots_t = target_lots(lots_prepared, regions, cfg)
-    reg_lots = registrations_prepared.select("registrationid", "bbl").join(lots_t, "bbl", "inner")
+    reg_lots = registered_lots(registrations_prepared, target_lots(lots_prepared, regions, cfg), counts)
+    return contact_rows(contacts_prepared, reg_lots, cfg)
+
+
+def registered_lots(
+    registrations_prepared: DataFrame, lots: DataFrame, counts: DataFrame | None, keys: tuple[str, ...] = ("bbl",)
+) -> DataFrame:
+    """Registration x parcel rows with the violations counted per ``keys`` (the parcel and, for a history, the year)."""
+    reg_lots = registrations_prepared.select("registrationid", *keys).join(lots, "bbl", "inner")
     if counts is None:
-        reg_lots = reg_lots.withColumn("violation_count", F.lit(0).cast("bigint"))
-    else:
-        reg_lots = reg_lots.join(counts, "bbl", "left").withColumn(
-            "violation_count", F.coalesce(F.col("violation_count"), F.lit(0)).cast("bigint")
-        )
+        return reg_lots.withColumn("violation_count", F.lit(0).cast("bigint"))
+    return reg_lots.join(counts, list(keys), "left").withColumn(
+        "violation_count", F.coalesce(F.col("violation_count"), F.lit(0)).cast("bigint")
+    )
+
+
+def contact_rows(contacts_prepared: DataFrame, reg_lots: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every contact with the parcels of its registrations, and the mixed-use flag."""
     rows = _null_safe_join(contacts_prepared, reg_lots, "registrationid", "inner")
     return rows.withColumn("mixed_use_flag", is_code(F.col("landuse"), cfg.mixed_use_code))
 
 
-def add_density(rows: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add zip_buildings (distinct parcels of the row's name in its ZIP), density_flag and the grouping name."""
-    density = rows.groupBy("managing_agent", "zipcode").agg(F.count_distinct("bbl").alias("zip_buildings"))
+def add_density(rows: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add zip_buildings (distinct parcels of the row's name in its ZIP), density_flag and the grouping name.
+
+    With ``by``, such as a year, parcels are counted apart for each of its values.
+    """
+    keys = ["managing_agent", "zipcode", *(c for c in by if c != "zipcode")]
+    density = rows.groupBy(keys).agg(F.count_distinct("bbl").alias("zip_buildings"))
     # Saved first: Spark can split a hot name in this join only if no aggregate lies directly below it.
     density, _ = materialize(density, "density")
-    rows = rows.join(density, ["managing_agent", "zipcode"], "inner")
+    rows = rows.join(density, keys, "inner")
     rows = rows.withColumn("density_flag", F.col("zip_buildings") >= cfg.density_min_buildings)
     return rows.withColumn("managing_agent_norm", normalize_name(F.col("managing_agent"), cfg.missing_text))
 

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.functions import normalize_name
-from parcelrank.operators.buildings import target_lots
+from parcelrank.operators.buildings import add_density, contact_rows, registered_lots, target_lots
+from parcelrank.operators.lineage import materialize
 from parcelrank.operators.regions import Regions
+from parcelrank.operators.scoring import scores_within
 
 FILING_DATE_COLUMN = "lastregistrationdate"
 
@@ -77,3 +79,31 @@ def portfolio_history(
         F.count(F.lit(1)).cast("bigint").alias("buildings"),
         F.count_if(F.col("first_year") == F.col("year")).cast("bigint").alias("added"),
     ).select("manager", F.col("year").cast("int").alias("year"), "buildings", "added")
+
+
+def score_history(
+    contacts_prepared: DataFrame,
+    filings: DataFrame,
+    lots_prepared: DataFrame,
+    violations_prepared: DataFrame,
+    regions: Regions,
+    years: list[int],
+    cfg: ScoringConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Managers scored at the end of each of ``years`` from the filings and inspections up to then, all years in one run.
+
+    A filing or violation without a date counts in no year. Violations are
+    counted per parcel and year before they are added up over the years, and
+    only registrations of target parcels are repeated for the years after them.
+    """
+
+    def from_year(date: str):
+        calendar = F.array(*(F.lit(y) for y in years))
+        return F.explode(F.filter(calendar, lambda y: y >= F.year(F.col(date).cast("timestamp_ntz"))))
+
+    targets = target_lots(lots_prepared, regions, cfg)
+    found = violations_prepared.groupBy("bbl", F.trunc("inspectiondate", "year").alias("inspected")).agg(F.count(F.lit(1)).alias("n"))
+    counts = found.select("bbl", "n", from_year("inspected").alias("year")).groupBy("bbl", "year").agg(F.sum("n").alias("violation_count"))
+    filed = filings.join(targets.select("bbl"), "bbl", "left_semi").select("registrationid", "bbl", from_year(FILING_DATE_COLUMN).alias("year"))
+    rows, _ = materialize(contact_rows(contacts_prepared, registered_lots(filed, targets, counts, ("bbl", "year")), cfg), "yearly-rows")
+    return scores_within(add_density(rows, cfg, ("year",)), ("year",), cfg)

@@ -42,18 +42,18 @@ def distinct_joined(c: str) -> Column:
     return F.array_join(F.array_sort(F.collect_set(F.col(c))), ", ")
 
 
-def manager_summary(detail: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per whitespace-normalized manager name (unranked).
+def manager_summary(detail: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per whitespace-normalized manager name (unranked), and per value of ``by`` if given.
 
     Units, mean, violations and the mixed-use count run over detail rows,
     so repeated rows count each time; buildings are distinct keys.
     """
     order = cfg.contact_order_column
-    g = detail.groupBy(F.col("managing_agent_norm").alias("manager")).agg(
+    g = detail.groupBy(*by, F.col("managing_agent_norm").alias("manager")).agg(
         first_informative("mailing_address", order, cfg.placeholder_words).alias("mailing_address"),
         first_informative("phone", order, cfg.placeholder_words).alias("phone"),
         distinct_joined("neighborhood").alias("neighborhoods"),
-        F.collect_set("zipcode").alias("_zips"),
+        F.collect_set(detail["zipcode"]).alias("_zips"),
         F.count_distinct("bbl").alias("buildings"),
         F.sum("unitsres").alias("total_units"),
         F.avg("unitsres").alias("_avg"),
@@ -62,6 +62,7 @@ def manager_summary(detail: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> D
         F.bool_or("density_flag").alias("density_flag"),
     )
     return g.select(
+        *by,
         "manager",
         "mailing_address",
         "phone",

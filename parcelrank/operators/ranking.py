@@ -50,6 +50,17 @@ def add_position(df: DataFrame, order: Sequence[Column], name: str = "position")
     return numbered.drop("_pid", "_mid", "_before")
 
 
+def position_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each value of ``by``, following ``order``.
+
+    All groups are placed in one sort across partitions, so a group of any size
+    is no task of its own; its rows then count from its first place.
+    """
+    placed = add_position(df, [*(F.col(c) for c in by), *order], "_place")
+    first = placed.groupBy(*by).agg(F.min("_place").alias("_first"))
+    return placed.join(first, list(by)).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

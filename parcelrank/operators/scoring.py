@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelrank.config import DEFAULT_CONFIG, ScoringConfig
 from parcelrank.operators.lineage import materialize
-from parcelrank.operators.ranking import add_position, with_offsets
+from parcelrank.operators.managers import manager_summary
+from parcelrank.operators.ranking import add_position, position_within, with_offsets
 
 SCORE_COLUMNS = ("violation_score", "revenue_score", "density_score", "total_score", "tier")
 
@@ -96,3 +97,24 @@ def rank_by_score(scored: DataFrame) -> DataFrame:
     """position 1.. by total_score, buildings, total_units (desc), then manager."""
     ranked = add_position(scored.drop("position"), score_order())
     return ranked.select("position", *[c for c in ranked.columns if c != "position"])
+
+
+def rate_quantile_within(managers: DataFrame, by: tuple[str, ...], q: float = 0.75) -> DataFrame:
+    """(*by, p75): :func:`rate_quantile` for every value of ``by`` at once."""
+    rates = position_within(managers.select(*by, violation_rate().alias("rate")), by, [F.col("rate")])
+    # The rank between whose neighbours the quantile lies, counted from 0.
+    rank = rates.groupBy(*by).agg((q * (F.count(F.lit(1)) - 1)).alias("rank"))
+    near = rates.join(rank, list(by)).filter(F.abs(F.col("position") - 1 - F.col("rank")) < 1)
+    ends = near.groupBy(*by, "rank").agg(F.min("rate").alias("low"), F.max("rate").alias("high"))
+    return ends.select(*by, (F.col("low") + F.col("rank") % 1 * (F.col("high") - F.col("low"))).alias("p75"))
+
+
+def scores_within(detail: DataFrame, by: tuple[str, ...], cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Managers scored, tiered and ranked apart for every value of ``by``, as if it were a run of its own.
+
+    ``detail`` holds the building rows of all values, with their own density flags.
+    """
+    managers, _ = materialize(manager_summary(detail, cfg, by), "managers-within")
+    limits = rate_quantile_within(managers, by, cfg.violation_quantile)
+    scored = score_managers(managers.join(limits, list(by)), F.col("p75"), cfg).drop("p75")
+    return position_within(scored, by, score_order())

@@ -29,10 +29,13 @@ from parcelrank.operators import buildings as B
 from parcelrank.operators import conform as P
 from parcelrank.operators import portfolio as PF
 from parcelrank.operators.coverage import coverage_gaps, violations_in_gaps
+from parcelrank.operators.expansion import zip_expansion as find_expansion
 from parcelrank.operators.headers import binding_report, header_report
+from parcelrank.operators.history import FILING_DATE_COLUMN, portfolio_history, score_history
 from parcelrank.operators.managers import MANAGER_COLUMNS
 from parcelrank.operators.regions import load_regions
 from parcelrank.operators.scoring import SCORE_COLUMNS, portfolio_points, rate_quantile
+from parcelrank.operators.similar_names import similar_names
 from parcelrank.plans import report as R
 from parcelrank.plans.job import ScoringJob
 from parcelrank.sources.files import join_path, scratch_root
@@ -319,8 +322,6 @@ def violation_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's distinct target buildings at the end of every year, from registration filing dates."""
-    from parcelrank.operators.history import FILING_DATE_COLUMN, portfolio_history
-
     job = ScoringJob(spark, data_dir)
     filings = P.prepare_registrations(job.inputs.registrations, keep=(FILING_DATE_COLUMN,))
     return portfolio_history(job.contacts, filings, job.lots, job.regions, job.cfg)
@@ -329,26 +330,29 @@ def manager_portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's score, tier and position at each year end.
 
-    Each year is a scoring run of its own over the registrations filed and the
-    violations inspected by then; undated rows count in none. A year by whose end
-    no manager had a target building has no rows.
+    Each year is scored from the registrations filed and the violations
+    inspected by then; undated rows count in none. A year by whose end no
+    manager had a target building has no rows.
     """
-    inputs = load_inputs(spark, data_dir)
-    filed, inspected = (F.col(c).cast("timestamp_ntz") for c in ("lastregistrationdate", "inspectiondate"))
-    dated = inputs.registrations.select(F.year(filed).alias("year")).unionByName(
-        inputs.table("violations").select(F.year(inspected).alias("year"))
-    )
+    job = ScoringJob(spark, data_dir)
+    dated = (job.inputs.registrations, FILING_DATE_COLUMN), (job.inputs.table("violations"), "inspectiondate")
+    filed, inspected = (df.select(F.year(F.col(c).cast("timestamp_ntz")).alias("year")) for df, c in dated)
+    years = [r.year for r in filed.unionByName(inspected).distinct().filter("year is not null").orderBy("year").collect()]
+    filings = P.prepare_registrations(job.inputs.registrations, keep=(FILING_DATE_COLUMN,))
+    scores = score_history(job.contacts, filings, job.lots, job.violations, job.regions, years, job.cfg)
     columns = ["position", "manager", "buildings", "total_units", "avg_units", "violations"]
-    columns += ["violation_score", "revenue_score", "density_score", "total_score", "tier"]
-    schema = "year int, position int, manager string, buildings bigint, total_units double, avg_units double, violations bigint, "
-    schema += "violation_score int, revenue_score int, density_score int, total_score int, tier string"
-    history = spark.createDataFrame([], schema)
-    for (year,) in dated.filter("year IS NOT NULL").distinct().orderBy("year").collect():
-        end = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        job = ScoringJob(spark, data_dir, inputs=inputs, registrations_filter=filed < end, violations_filter=inspected < end)
-        if not job.managers_unchecked.isEmpty():
-            history = history.unionByName(job.scores.select(F.lit(year).alias("year"), *columns))
-    return history
+    return scores.select("year", *columns, *SCORE_COLUMNS)
+
+
+def zip_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers scored in every ZIP of the city as if it were the only target: tiers and best manager per ZIP."""
+    job = ScoringJob(spark, data_dir)
+    return find_expansion(job.contacts, job.registrations, job.lots, job.violation_counts, job.regions, job.cfg)
+
+
+def likely_same_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of manager names that differ only in case or by up to two typing errors."""
+    return similar_names(P.prepare_contacts(_table(spark, data_dir, "contacts")))
 
 
 def registration_gaps(spark: SparkSession, data_dir: str, until: dt.datetime = COVERAGE_UNTIL) -> DataFrame:

@@ -459,6 +459,41 @@ WHERE {year} IN (SELECT year(lastregistrationdate) FROM registrations UNION SELE
 # Years that the registry's extracts cover.
 MANAGER_SCORE_HISTORY_SQL = " UNION ALL ".join(f"SELECT * FROM ({_scores_at_end_of(y)})" for y in range(2017, 2027))
 
+ZIP_EXPANSION_SQL = _with(
+    f"""
+, zlots AS (
+  SELECT * FROM lots_p
+  WHERE regexp_full_match(zipcode, '[0-9]{{5}}') AND zipcode <> '00000' AND unitsres BETWEEN {CFG.unit_min} AND {CFG.unit_max}),
+zrows AS (
+  SELECT l.*, c.managing_agent, {collapse('c.managing_agent')} AS manager, coalesce(v.violation_count, 0) AS vc,
+         coalesce({strip('l.landuse')} = '{CFG.mixed_use_code}', false) AS mixed
+  FROM contacts_p c JOIN regs_p r ON c.registrationid IS NOT DISTINCT FROM r.registrationid
+  JOIN zlots l ON r.bbl = l.bbl LEFT JOIN vcounts v ON v.bbl = l.bbl),
+zdense AS (
+  SELECT zipcode, managing_agent FROM zrows GROUP BY ALL HAVING count(DISTINCT bbl) >= {CFG.density_min_buildings}),
+zmgr AS (
+  SELECT z.zipcode, manager, count(DISTINCT bbl) AS b, sum(unitsres) AS u, round_even(avg(unitsres) * 10, 0) / 10 AS a,
+         sum(vc) / count(DISTINCT bbl) AS rate, bool_or(mixed) AS m, bool_or(d.zipcode IS NOT NULL) AS dense
+  FROM zrows z LEFT JOIN zdense d ON d.zipcode = z.zipcode AND d.managing_agent = z.managing_agent GROUP BY ALL),
+zq AS (SELECT zipcode, quantile_cont(rate, {CFG.violation_quantile}) AS p FROM zmgr GROUP BY zipcode),
+zscore AS (
+  SELECT zmgr.*, CAST(
+      if(b >= {CFG.portfolio_min_buildings}, {CFG.portfolio_buildings_points}, 0)
+    + if(u >= {CFG.portfolio_units_min}, {CFG.portfolio_units_points}, 0)
+    + if(p > 0 AND rate >= p, {CFG.violation_points}, 0)
+    + if(a BETWEEN {CFG.revenue_avg_min} AND {CFG.revenue_avg_max}, {CFG.revenue_avg_points}, 0)
+    + if(m, {CFG.mixed_use_points}, 0) + if(dense, {CFG.density_points}, 0) AS INTEGER) AS score
+  FROM zmgr JOIN zq USING (zipcode)),
+zplace AS (SELECT *, row_number() OVER (PARTITION BY zipcode ORDER BY score DESC, b DESC, u DESC, manager) AS place FROM zscore)
+SELECT zipcode, zipcode IN (SELECT zipcode FROM neighborhood_zips) AS is_target,
+       (SELECT count(DISTINCT bbl) FROM zrows r WHERE r.zipcode = z.zipcode) AS buildings, count(*) AS managers,
+       CAST(count_if(score >= {CFG.tier_a_min}) AS BIGINT) AS tier_a,
+       CAST(count_if(score < {CFG.tier_a_min} AND score >= {CFG.tier_b_min}) AS BIGINT) AS tier_b,
+       CAST(count_if(score < {CFG.tier_b_min}) AS BIGINT) AS tier_c,
+       max(manager) FILTER (WHERE place = 1) AS best_manager, max(score) FILTER (WHERE place = 1) AS best_score
+FROM zplace z GROUP BY zipcode"""
+)
+
 REGISTRATION_GAPS_SQL = f"""
 WITH cover AS (
   SELECT {canon(nt('bbl'))} AS bbl, lastregistrationdate AS s, registrationenddate AS e
@@ -585,6 +620,7 @@ REFERENCE_SQL: dict[str, str] = {
     "violation_class_mix": VIOLATION_CLASS_MIX_SQL,
     "manager_portfolio_history": MANAGER_PORTFOLIO_HISTORY_SQL,
     "manager_score_history": MANAGER_SCORE_HISTORY_SQL,
+    "zip_expansion": ZIP_EXPANSION_SQL,
     "registration_gaps": REGISTRATION_GAPS_SQL,
     "late_violation_rows": LATE_VIOLATION_ROWS_SQL,
     "violation_stream_counts": VIOLATION_STREAM_COUNTS_SQL,
