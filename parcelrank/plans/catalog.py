@@ -28,19 +28,27 @@ from parcelrank.operators import audits as A
 from parcelrank.operators import buildings as B
 from parcelrank.operators import conform as P
 from parcelrank.operators import portfolio as PF
+from parcelrank.operators.cube import portfolio_cube as city_cube
 from parcelrank.operators.coverage import coverage_gaps, violations_in_gaps
 from parcelrank.operators.expansion import zip_expansion as find_expansion
+from parcelrank.operators.forecast import violation_forecast as forecast_violations
 from parcelrank.operators.headers import binding_report, header_report
 from parcelrank.operators.history import FILING_DATE_COLUMN, portfolio_history, score_history
 from parcelrank.operators.managers import MANAGER_COLUMNS
+from parcelrank.operators.notice_search import search_notices
+from parcelrank.operators.outreach import outreach_order as order_outreach
+from parcelrank.operators.recovery import recover_registrations
 from parcelrank.operators.regions import load_regions
 from parcelrank.operators.scoring import SCORE_COLUMNS, portfolio_points, rate_quantile
 from parcelrank.operators.similar_names import similar_names
+from parcelrank.operators.tenure import violations_in_charge
+from parcelrank.operators.trends import trend_breaks
 from parcelrank.plans import report as R
 from parcelrank.plans.job import ScoringJob
 from parcelrank.sources.files import join_path, scratch_root
 from parcelrank.sources.manifest import input_manifest as _manifest
 from parcelrank.streaming import violations as S
+from parcelrank.streaming.bursts import violation_bursts as find_violation_bursts
 from parcelrank.sources.tables import (
     MissingInputError,
     apply_null_tokens,
@@ -57,6 +65,10 @@ from parcelrank.sources.tables import (
 AS_OF_MOMENT = dt.datetime(2022, 1, 1, 0, 0, 0)
 # End of the period in which gaps between registrations are looked for.
 COVERAGE_UNTIL = dt.datetime(2025, 1, 1, 0, 0, 0)
+# What inspectors' notices are searched for.
+NOTICE_SEARCHES = ("lead-based paint", "self-closing door public hallway", "leak bathroom ceiling")
+# Year whose violations are forecast from the years before it.
+FORECAST_YEAR = 2024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -355,6 +367,47 @@ def likely_same_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_names(P.prepare_contacts(_table(spark, data_dir, "contacts")))
 
 
+def violation_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Violations that a model expects for every registered building in a year, with those then found."""
+    job = ScoringJob(spark, data_dir)
+    return forecast_violations(job.lots, job.registrations, job.violations, dt.datetime(year, 1, 1))
+
+
+def violation_owner_at_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each building that were found while a manager was in charge of it."""
+    job = ScoringJob(spark, data_dir)
+    filings = P.prepare_registrations(job.inputs.registrations, keep=("lastregistrationdate", "registrationenddate"))
+    return violations_in_charge(job.contacts, filings, job.violations)
+
+
+def portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings, managers and violations of the whole city by ZIP, size and contact role, with every subtotal."""
+    job = ScoringJob(spark, data_dir)
+    return city_cube(job.contacts, job.registrations, job.lots, job.violation_counts, job.cfg)
+
+
+def violation_text_search(spark: SparkSession, data_dir: str, searches: tuple[str, ...] = NOTICE_SEARCHES) -> DataFrame:
+    """The best matches among the violation notices for each search."""
+    return search_notices(P.attach_parcel_key(_table(spark, data_dir, "violations")), list(searches))
+
+
+def violation_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which the violations of each manager's target buildings changed most lastingly."""
+    job = ScoringJob(spark, data_dir)
+    return trend_breaks(PF.manager_building_links(job.detail), job.violations)
+
+
+def outreach_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers in the order in which each next contact opens the most target buildings not yet reached."""
+    return order_outreach(PF.manager_building_links(ScoringJob(spark, data_dir).detail))
+
+
+def recover_lost_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcels of registrations whose key is missing or wrong."""
+    job = ScoringJob(spark, data_dir)
+    return recover_registrations(job.inputs.registrations, job.inputs.lots, job.regions, job.cfg)
+
+
 def registration_gaps(spark: SparkSession, data_dir: str, until: dt.datetime = COVERAGE_UNTIL) -> DataFrame:
     """Periods before ``until`` in which a building had no valid registration, with the violations found in them."""
     moment = F.lit(str(until)).cast("timestamp_ntz")
@@ -414,6 +467,11 @@ def violation_window_counts(spark: SparkSession, data_dir: str, state_dir: str |
     return S.violation_window_counts(spark, data_dir, _table(spark, data_dir, "lots"), regions, state)
 
 
+def violation_bursts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Buildings where violations pile up within a short time, from the violation stream."""
+    return find_violation_bursts(spark, data_dir, state_dir or S.stream_state_dir(spark, "violation_bursts", data_dir))
+
+
 def streaming_manager_scores(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Manager scores republished after every violation micro-batch; returns the latest table."""
     state = state_dir or S.stream_state_dir(spark, "streaming_manager_scores", data_dir)

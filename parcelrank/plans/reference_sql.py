@@ -494,6 +494,114 @@ SELECT zipcode, zipcode IN (SELECT zipcode FROM neighborhood_zips) AS is_target,
 FROM zplace z GROUP BY zipcode"""
 )
 
+_DATED_VIOLATIONS = (
+    f", dated AS (SELECT {parts_key(nt('boro'), nt('block'), nt('lot'))} AS bbl, inspectiondate AS t FROM violations)"
+)
+
+VIOLATION_OWNER_AT_INSPECTION_SQL = _with(
+    f"""{_DATED_VIOLATIONS}
+, filings AS (
+  SELECT DISTINCT {nt('registrationid')} AS id, {canon(nt('bbl'))} AS bbl, lastregistrationdate AS s, registrationenddate AS e
+  FROM registrations WHERE {nt('registrationid')} IS NOT NULL AND lastregistrationdate IS NOT NULL AND {canon(nt('bbl'))} IS NOT NULL),
+terms AS (SELECT bbl, s, lead(s) OVER (PARTITION BY bbl ORDER BY s) AS next FROM (SELECT DISTINCT bbl, s FROM filings)),
+charge AS (
+  SELECT manager, f.bbl, f.s, t.next, CASE WHEN count(e) = count(*) THEN max(e) END AS e
+  FROM filings f JOIN terms t ON t.bbl = f.bbl AND t.s = f.s
+  JOIN (SELECT DISTINCT registrationid, {collapse('managing_agent')} AS manager FROM contacts_p) c ON c.registrationid = f.id
+  GROUP BY ALL)
+SELECT manager, c.bbl, coalesce(any_value(violation_count), 0) AS violations,
+       coalesce(sum((SELECT count(*) FROM dated d WHERE d.bbl = c.bbl AND t >= s AND (next IS NULL OR t < next))), 0)::BIGINT AS own_violations,
+       coalesce(sum((SELECT count(*) FROM dated d WHERE d.bbl = c.bbl AND t >= s AND (next IS NULL OR t < next) AND t >= e)), 0)::BIGINT AS lapsed_violations
+FROM charge c LEFT JOIN vcounts v ON v.bbl = c.bbl GROUP BY manager, c.bbl"""
+)
+
+PORTFOLIO_CUBE_SQL = _with(
+    f"""
+, city AS (
+  SELECT DISTINCT l.bbl, l.zipcode, coalesce(l.unitsres BETWEEN {CFG.unit_min} AND {CFG.unit_max}, false) AS mid_sized, c.type,
+         {collapse('c.managing_agent')} AS manager
+  FROM contacts_p c JOIN regs_p r ON c.registrationid IS NOT DISTINCT FROM r.registrationid JOIN lots_p l ON r.bbl = l.bbl),
+cells AS (
+  SELECT concat_ws(',', if(grouping(zipcode) = 0, 'zipcode', NULL), if(grouping(mid_sized) = 0, 'mid_sized', NULL),
+                   if(grouping(type) = 0, 'type', NULL)) AS grouping,
+         zipcode, mid_sized, type, count(DISTINCT bbl) AS buildings, count(DISTINCT manager) AS managers, list(DISTINCT bbl) AS keys
+  FROM city GROUP BY CUBE (zipcode, mid_sized, type))
+SELECT grouping, zipcode, mid_sized, type, buildings, managers,
+       coalesce((SELECT sum(violation_count) FROM vcounts WHERE list_contains(keys, bbl)), 0)::BIGINT AS violations
+FROM cells"""
+)
+
+VIOLATION_TREND_BREAKS_SQL = _with(
+    f"""{_DATED_VIOLATIONS}
+, found AS (SELECT bbl, date_trunc('month', t)::DATE AS m FROM dated WHERE bbl IS NOT NULL AND t IS NOT NULL),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM found),
+links AS (SELECT DISTINCT managing_agent_norm AS manager, bbl FROM detail),
+series AS (
+  SELECT l.manager, months.m, (SELECT count(*) FROM found f JOIN links k USING (bbl) WHERE k.manager = l.manager AND f.m = months.m) AS n
+  FROM (SELECT DISTINCT manager FROM links) l, months),
+steps AS (
+  SELECT manager, lead(m) OVER w AS next, row_number() OVER w AS k, sum(n) OVER w AS c, sum(n) OVER (PARTITION BY manager) AS s,
+         count(*) OVER (PARTITION BY manager) AS months, stddev_pop(n) OVER (PARTITION BY manager) AS sd
+  FROM series WINDOW w AS (PARTITION BY manager ORDER BY m)),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY manager ORDER BY abs(months * c - k * s) DESC, k) AS place
+  FROM steps WHERE next IS NOT NULL AND sd > 0)
+SELECT manager, next AS break_month, c / k AS monthly_before, (s - c) / (months - k) AS monthly_after,
+       abs(months * c - k * s) / months / (sd * sqrt(months)) AS strength
+FROM best WHERE place = 1"""
+)
+
+VIOLATION_BURSTS_SQL = f"""
+WITH found AS (
+  SELECT DISTINCT violationid, {parts_key(nt('boro'), nt('block'), nt('lot'))} AS bbl, inspectiondate AS t
+  FROM violations WHERE loaded_at <= inspectiondate + INTERVAL 90 DAY),
+steps AS (
+  SELECT bbl, t, if(t > lag(t) OVER (PARTITION BY bbl ORDER BY t) + INTERVAL 14 DAY, 1, 0) AS apart FROM found WHERE bbl IS NOT NULL),
+runs AS (SELECT bbl, t, sum(apart) OVER (PARTITION BY bbl ORDER BY t) AS run FROM steps)
+SELECT bbl, min(t) AS burst_start, max(t) AS burst_end, count(*) AS violations FROM runs GROUP BY bbl, run HAVING count(*) >= 5
+"""
+
+_WORDS = "regexp_extract_all(lower({}), '[\\p{{L}}\\p{{Nd}}]+')"
+
+VIOLATION_TEXT_SEARCH_SQL = f"""
+WITH asked AS (SELECT unnest(['lead-based paint', 'self-closing door public hallway', 'leak bathroom ceiling']) AS search),
+sought AS (SELECT DISTINCT search, unnest({_WORDS.format('search')}) AS word FROM asked),
+notices AS (
+  SELECT DISTINCT violationid, {parts_key(nt('boro'), nt('block'), nt('lot'))} AS bbl, {_WORDS.format(nt('novdescription'))} AS words
+  FROM violations WHERE {nt('novdescription')} IS NOT NULL),
+sizes AS (SELECT count(*) AS n, avg(len(words)) AS a FROM notices),
+hits AS (SELECT violationid, bbl, len(words) AS w, unnest(words) AS word FROM notices),
+times AS (SELECT violationid, bbl, w, word, count(*) AS f FROM hits WHERE word IN (SELECT word FROM sought) GROUP BY ALL),
+rare AS (SELECT word, count(*) AS d FROM times GROUP BY word),
+scores AS (
+  SELECT search, violationid, bbl,
+         round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * w / a))), 6) AS score
+  FROM times JOIN rare USING (word) JOIN sought USING (word), sizes GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY search ORDER BY score DESC, violationid) AS position FROM scores)
+SELECT search, CAST(position AS INTEGER) AS position, violationid, bbl, score FROM placed WHERE position <= 20
+"""
+
+RECOVER_LOST_REGISTRATIONS_SQL = _with(
+    f"""
+, parcels AS (
+  SELECT {parts_key(nt('borough'), nt('block'), nt('lot'))} AS a, {canon(nt('bbl'))} AS b,
+         {clean_zip(nt('zipcode'))} IN (SELECT zipcode FROM neighborhood_zips)
+           AND coalesce({to_number(nt('unitsres'))} BETWEEN {CFG.unit_min} AND {CFG.unit_max}, false) AS target
+  FROM lots),
+answers AS (
+  SELECT k, bool_or(target) AS target FROM (SELECT a AS k, target FROM parcels UNION ALL SELECT b, target FROM parcels)
+  WHERE k IS NOT NULL GROUP BY k),
+filed AS (
+  SELECT {nt('registrationid')} AS registrationid, buildingid, {canon(nt('bbl'))} AS bbl,
+         CASE WHEN {nt('boroid')} IS NOT NULL AND {nt('block')} IS NOT NULL AND {nt('lot')} IS NOT NULL
+              THEN {parts_key(nt('boroid'), nt('block'), nt('lot'))} END AS parts
+  FROM registrations)
+SELECT registrationid, buildingid, bbl, coalesce(x.k, y.k) AS recovered_bbl,
+       coalesce(if(x.k IS NULL, y.target, x.target), false) AS is_target
+FROM filed LEFT JOIN answers x ON x.k = bbl LEFT JOIN answers y ON y.k = parts
+WHERE bbl IS NULL OR bbl NOT IN (SELECT bbl FROM lots_p)"""
+)
+
 REGISTRATION_GAPS_SQL = f"""
 WITH cover AS (
   SELECT {canon(nt('bbl'))} AS bbl, lastregistrationdate AS s, registrationenddate AS e
@@ -621,6 +729,12 @@ REFERENCE_SQL: dict[str, str] = {
     "manager_portfolio_history": MANAGER_PORTFOLIO_HISTORY_SQL,
     "manager_score_history": MANAGER_SCORE_HISTORY_SQL,
     "zip_expansion": ZIP_EXPANSION_SQL,
+    "violation_owner_at_inspection": VIOLATION_OWNER_AT_INSPECTION_SQL,
+    "portfolio_cube": PORTFOLIO_CUBE_SQL,
+    "violation_trend_breaks": VIOLATION_TREND_BREAKS_SQL,
+    "violation_bursts": VIOLATION_BURSTS_SQL,
+    "violation_text_search": VIOLATION_TEXT_SEARCH_SQL,
+    "recover_lost_registrations": RECOVER_LOST_REGISTRATIONS_SQL,
     "registration_gaps": REGISTRATION_GAPS_SQL,
     "late_violation_rows": LATE_VIOLATION_ROWS_SQL,
     "violation_stream_counts": VIOLATION_STREAM_COUNTS_SQL,

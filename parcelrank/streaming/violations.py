@@ -2,11 +2,12 @@
 
 Violation records arrive as files (in ``loaded_at`` order). Each job keeps
 running counts in Spark's state store under the query's checkpoint folder.
-After every micro-batch, ``foreachBatch`` writes the whole table of counts to
-partition ``batch_id=<id>`` of a :class:`BatchTable`, whose newest partition is
-the current table. A batch that Spark replays after a failure overwrites its own
-partition, so stopping and restarting neither loses nor double counts a row, and
-the work per batch does not grow with the number of past batches.
+After every micro-batch, ``foreachBatch`` writes the counts that changed to
+partition ``batch_id=<id>`` of a :class:`BatchTable`; the last row written for
+a key is its current one. A batch that Spark replays after a failure overwrites
+its own partition, so stopping and restarting neither loses nor double counts a
+row, and a batch costs as much as what it touches. (The job that rescores all
+managers needs all counts each time and writes them whole.)
 
 Parcels, neighborhoods and managers are joined to the counts, not to the stream,
 so results follow these tables when they change.
@@ -64,7 +65,7 @@ def violation_stream(
 
 
 class BatchTable:
-    """A table written whole by every micro-batch, each to its own partition; the newest one is current."""
+    """A table to which every micro-batch writes its own partition: all rows, or only those that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -93,6 +94,16 @@ class BatchTable:
             return self.spark.createDataFrame([], StructType([*self.schema.fields]).add("batch_id", "long"))
         return self.spark.read.schema(StructType([*self.schema.fields]).add("batch_id", "long")).parquet(self.path)
 
+    def rows(self) -> DataFrame:
+        """The rows of all batches together."""
+        return self._all().drop("batch_id")
+
+    def newest(self, *keys: str) -> DataFrame:
+        """The last row written for each key, for batches that write only what they change."""
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        last = self._all().groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last"))
+        return last.select(*keys, "_last.*")
+
     def last_batch(self) -> int:
         last = self._all().agg(F.max("batch_id")).first()[0]
         return -1 if last is None else last
@@ -101,7 +112,7 @@ class BatchTable:
         return self._all().filter(F.col("batch_id") == self.last_batch()).drop("batch_id")
 
 
-def _run(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "complete") -> None:
+def run_stream(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "complete") -> None:
     q = (
         query_df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -140,13 +151,9 @@ def violation_stream_counts(
     """Process every violation file that has arrived, then return the per-parcel count table."""
     table = BatchTable(spark, join_path(state_dir, "table"), COUNTS_SCHEMA)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        table.drop_superseded()
-
     stream = violation_stream(spark, source_dir, pattern, max_files_per_trigger)
-    _run(parcel_counts(stream), join_path(state_dir, "checkpoint"), publish)
-    return table.current()
+    run_stream(parcel_counts(stream), join_path(state_dir, "checkpoint"), table.write_batch, "update")
+    return table.newest("bbl")
 
 
 WINDOW_SCHEMA = StructType.fromJson(
@@ -189,14 +196,10 @@ def violation_window_counts(
     counts = rows.filter(on_time(late_after_days)).groupBy("bbl", month).agg(F.count(F.lit(1)).alias("violations"))
     table = BatchTable(spark, join_path(state_dir, "table"), WINDOW_SCHEMA)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        table.drop_superseded()
-
-    _run(counts, join_path(state_dir, "checkpoint"), publish)
+    run_stream(counts, join_path(state_dir, "checkpoint"), table.write_batch, "update")
     lot_regions = regions.attach(prepare_lots(lots).select("bbl", "zipcode"), how="inner").select("bbl", "neighborhood")
     return (
-        table.current()
+        table.newest("bbl", "month")
         .join(lot_regions.distinct(), "bbl")
         .groupBy("neighborhood", "month")
         .agg(F.sum("violations").cast("bigint").alias("violations"))
@@ -267,7 +270,7 @@ def streaming_manager_scores(
             counts_table.drop_superseded()
 
         stream = violation_stream(spark, source_dir, pattern, max_files_per_trigger)
-        _run(parcel_counts(stream), join_path(state_dir, "checkpoint"), publish)
+        run_stream(parcel_counts(stream), join_path(state_dir, "checkpoint"), publish)
         if published is None:
             publish_scores(counts_table.last_batch())
     finally:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -17,6 +18,7 @@ from parcelrank.plans import catalog
 from parcelrank.plans.reference_sql import REFERENCE_SQL
 from parcelrank.sources.tables import load_regions_table, read_table
 from parcelrank.streaming import violations as S
+from parcelrank.streaming.bursts import find_bursts, violation_bursts
 
 
 def split_feed(src_dir: str, dest: str, parts: int) -> str:
@@ -59,7 +61,7 @@ def test_counts_survive_a_stopped_query(spark, odd_dir, feed, tmp_folder):
     stream = S.violation_stream(spark, feed, "violations-*.parquet", max_files_per_trigger=1)
     q = (
         S.parcel_counts(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(state, "checkpoint"))
         .foreachBatch(table.write_batch)
         .trigger(processingTime="0 seconds")
@@ -115,3 +117,28 @@ def test_streaming_scores_equal_batch_scores(spark, odd_dir, feed, tmp_folder):
     published = spark.read.parquet(os.path.join(tmp_folder, "s", "published"))
     assert published.select("batch_id").distinct().count() >= 3
     assert published.groupBy("batch_id").agg(F.max("total_score")).filter(F.col("max(total_score)") > 100).count() == 0
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_bursts_do_not_depend_on_batches_or_restarts(spark, odd_dir, feed, tmp_folder, files_per_batch):
+    state, source = os.path.join(tmp_folder, "state"), os.path.join(tmp_folder, "source")
+    os.makedirs(source)
+    for part in (slice(0, 3), slice(3, None)):
+        for name in sorted(os.listdir(feed))[part]:
+            shutil.copy2(os.path.join(feed, name), source)
+        got = violation_bursts(spark, source, state, "violations-*.parquet", files_per_batch)
+    assert diff(got, duck_connection(odd_dir), REFERENCE_SQL["violation_bursts"]) is None
+
+
+def test_a_record_in_time_joins_two_bursts(spark):
+    # Made-up violations of one building, 14 days apart at most; the one of day 20 arrives last.
+    days = [0, 1, 7, 34, 48, 48.5, 62.6, 20]
+    rows = [(i, "P", dt.datetime(2024, 1, 1) + dt.timedelta(days=d)) for i, d in enumerate(days)]
+
+    def bursts(known):
+        df = spark.createDataFrame(known + known[:1], "violationid long, bbl string, inspectiondate timestamp_ntz")
+        return {(r.burst_start, r.burst_end, r.violations) for r in find_bursts(df, at_least=3).collect()}
+
+    at = [r[2] for r in rows]
+    assert bursts(rows[:-1]) == {(at[0], at[2], 3), (at[3], at[5], 3)}
+    assert bursts(rows) == {(at[0], at[5], 7)}
