@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelrank.llm.textblocks import blocks, flat_bytes, mix
-from parcelrank.operators.lineage import materialize
+from parcelrank.operators.lineage import materialize, numbered_rows
 
 LENGTH = 400
 ANCHOR = 64
-BUCKET_BYTES = 4 * 1024 * 1024
+BUCKET_BYTES = 1_500_000  # up to two million bytes, three ranks fit into one sort key
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
@@ -75,16 +75,27 @@ def repeated_windows(texts: list[bytes], length: int = LENGTH) -> list[tuple[int
     ends = np.cumsum([len(t) for t in texts])
     n = len(data)
 
-    def order(rank: np.ndarray, shift: int) -> np.ndarray:
-        after = np.zeros(n, np.int64)
-        after[: max(n - shift, 0)] = rank[shift:] + 1
-        return np.unique(rank * (int(rank.max()) + 2) + after, return_inverse=True)[1].astype(np.int64)
+    def order(rank: np.ndarray, *shifts: int) -> np.ndarray:
+        """Ranks of the strings that begin here and go on, after each shift, as the string that begins there."""
+        joined, base = rank.copy(), int(rank.max()) + 2
+        for shift in shifts:
+            joined *= base
+            joined[: max(n - shift, 0)] += rank[shift:] + 1
+        return np.unique(joined, return_inverse=True)[1].astype(np.int64)
 
-    rank, reach = data.astype(np.int64), 1
-    while 2 * reach <= length:
-        rank, reach = order(rank, reach), 2 * reach
-    if reach < length:
-        rank = order(rank, length - reach)
+    if not n:
+        return []
+    # The first ranks come from seven bytes at once; each sort then makes the strings two or three times as long.
+    reach = min(7, length)
+    rank = np.zeros(n, np.int64)
+    for i in range(reach):
+        rank <<= 8
+        rank[: max(n - i, 0)] |= data[i:]
+    rank = np.unique(rank, return_inverse=True)[1].astype(np.int64)
+    while reach < length:
+        steps = [reach, 2 * reach] if (int(rank.max()) + 2) ** 3 < 2**63 else [reach]
+        steps = [min(s, length - reach) for s in steps]  # the last strings may overlap
+        rank, reach = order(rank, *steps), min(reach + steps[-1], length)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     whole = np.flatnonzero(np.arange(n) + length <= ends[owner])
     suffixes = whole[np.argsort(rank[whole], kind="stable")]
@@ -161,7 +172,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """One row per document: id, ``n_bytes``, ``spans`` (maximal removed byte ranges) and ``kept`` (the remaining bytes)."""
+    """One row per document: id, ``n_bytes``, ``spans`` (maximal removed byte ranges) and ``kept`` (the remaining bytes).
+
+    Rows with the same or a null id are documents of their own.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct(id_col)).first()
+    if ids < rows:
+        numbered = numbered_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "texts")
+        found = without_repeats(numbered.select("row", "doc.text"), "row", "text", length)
+        return found.join(numbered.select("row", F.col("doc.id").alias(id_col)), "row").select(id_col, "n_bytes", "spans", "kept")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     found = repeated_spans(docs, id_col, text_col, length).withColumnRenamed(id_col, "id")
     found = found.groupBy("id").agg(F.array_sort(F.collect_list(F.array("start", "end"))).alias("found"))
