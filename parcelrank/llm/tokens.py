@@ -27,19 +27,31 @@ class PieceIds:
 
     def __init__(self, tokenizer_path: str, most: int = 1_500_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # strings of special tokens in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.ids: dict[bytes, bytes] = {}
         self.most = most
 
     def of(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty.
+
+        A text that spells out a special token has that token's id there, as with a
+        plain call of the tokenizer. Such texts are rare and tokenized as a whole.
+        """
         cut = [(t or "").encode().lower().split() for t in texts]
         if len(self.ids) > self.most:
             self.ids.clear()
         new = list(set().union(*cut).difference(self.ids))
+        self.tokenizer.encode_special_tokens = True  # what is no special token in its text is none in lower case either
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
         self.ids.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut]
+        self.tokenizer.encode_special_tokens = False
+        return [
+            self._whole(text) if text and any(s in text for s in self.special) else b"".join(map(self.ids.__getitem__, pieces))
+            for text, pieces in zip(texts, cut)
+        ]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
