@@ -58,7 +58,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens kept and lost for every context limit."""
     docs = _table(spark, data_dir, "documents")
-    return token_counts.length_histogram(token_counts.encoded_lengths(docs, default_tokenizer_path()))
+    return token_counts.length_histogram(token_counts.encoded_lengths(docs, default_tokenizer_path()), token_counts.CONTEXT_LIMITS)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from parcelrank.llm.textblocks import blocks
 from parcelrank.llm.tokens import piece_ids
+from parcelrank.operators.lineage import materialize
 
 LENGTH_BLOCK = 1024
+CONTEXT_LIMITS = tuple(2**k for k in range(7, 21))  # 128 to about a million tokens
 
 
 def encoded_lengths(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -32,8 +34,8 @@ def encoded_lengths(docs: DataFrame, tokenizer_path: str, text_col: str = "text"
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "n_tokens bigint")
 
 
-def length_histogram(lengths: DataFrame) -> DataFrame:
-    """One row per distinct ``n_tokens``, read as a context limit.
+def length_histogram(lengths: DataFrame, limits: tuple[int, ...] = ()) -> DataFrame:
+    """One row per distinct ``n_tokens``, read as a context limit, and one for each of the other ``limits``.
 
     ``documents`` have exactly this length, ``documents_up_to`` at most, and
     ``quantile`` is their share of all documents. ``documents_cut`` are longer.
@@ -44,6 +46,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     so no task has to sort all lengths.
     """
     counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    asked = lengths.sparkSession.createDataFrame([(n, 0) for n in limits], "n_tokens bigint, documents bigint")
+    counts = counts.unionByName(asked).groupBy("n_tokens").agg(F.sum("documents").alias("documents"))
+    counts, _ = materialize(counts, "length-counts")  # small, and used twice below
     counts = counts.withColumn("block", F.floor(F.col("n_tokens") / LENGTH_BLOCK))
     tokens = F.col("documents") * F.col("n_tokens")
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,6 +67,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     lost = F.col("cut_tokens") - F.col("documents_cut") * F.col("n_tokens")
     return (
         counts.join(sums, "block")
+        .filter("total_documents > 0")
         .withColumns({"documents_cut": cut, "cut_tokens": cut_tokens})
         .select(
             "n_tokens",
