@@ -144,7 +144,10 @@ def read_archives(paths: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = re.compile(r"urn:page:(-?\d+)")
+        def number(record_id: str) -> int | None:
+            found = re.search(r"urn:page:(-?\d+)", record_id)
+            return int(found[1]) if found else None
+
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]
         types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
 
@@ -160,8 +163,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 full = headers["WARC-Type"] == "response"
                 if full and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                     raise ValueError(f"damaged payload of {headers['WARC-Record-ID']} in {path}")
-                refers = None if full else int(number.search(headers["WARC-Refers-To"])[1])
-                page = int(number.search(headers["WARC-Record-ID"])[1])
+                refers = None if full else number(headers["WARC-Refers-To"])
+                page = number(headers["WARC-Record-ID"])
                 rows.append((page, size, digest, headers["WARC-Type"], refers, payload.decode() if full else None))
                 if len(rows) == 1000:
                     yield batch(rows)
@@ -170,4 +173,5 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 yield batch(rows)
 
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, html string"
-    return paths.repartition("path").mapInArrow(run, schema)
+    # A given number of partitions is not merged again, so the archives are read in parallel.
+    return paths.repartition(max(paths.count(), 1)).mapInArrow(run, schema)
