@@ -6,6 +6,10 @@ A place is the chain of blocks around a text, with their names, and only pages t
 have the place are counted for it, so each layout of a host gets its own template.
 Pages with the same article count once, however many copies the host has.
 
+Articles share texts, too, such as the heading "Ingredients". So repetition alone
+removes nothing from a marked article, nor between two texts that differ from page
+to page: only what stands before the first or after the last of them is template.
+
 Slots in menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments are not content, and if a page marks its article or main part, only slots
 within it are. Names can mislead (``has-sidebar`` on the wrapper of everything), so
@@ -29,7 +33,6 @@ from parcelrank.llm.textblocks import blocks
 from parcelrank.operators.lineage import materialize
 
 TEMPLATE_SHARE = 0.5  # text repeated at its place in more than this share of a host's different pages is template
-TEMPLATE_PAGES = 5  # repeats in fewer different pages prove nothing
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
@@ -41,6 +44,7 @@ BLOCKS = frozenset(
     "html head body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul button".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OUTSIDE = frozenset("head nav header footer aside menu dialog button".split())
 FORMS = frozenset("form fieldset".split())
 OUTSIDE_NAMES = frozenset(
@@ -183,21 +187,31 @@ def _within(found: list[Block], tops: set[int]) -> set[int]:
     return out
 
 
-def _content(found: list[Block], texts: list[tuple[str, int]]) -> str:
-    level = _judge(found, texts)
-    content = [(t, b) for t, b in texts if level[b] == CLEAR]
+def _content(found: list[Block], texts: list[tuple[str, int]], template: frozenset[int] = frozenset()) -> str:
+    """The texts of the page's article; without a marked article, from its first to its last text that is no template."""
+    slots = [not template or text_key(found[b], t) not in template for t, b in texts]
+    level = _judge(found, [text for text, slot in zip(texts, slots) if slot])
+    content = [(t, b, slot) for (t, b), slot in zip(texts, slots) if level[b] == CLEAR]
     for tag in ("article", "main"):
-        if tops := {i for i, b in enumerate(found) if b.tag == tag}:
-            inside = _within(found, tops)
-            if marked := [t for t, b in content if b in inside]:
-                return "\n".join(marked)
-    return "\n".join(t for t, _ in content)
+        tops = {i for i, b in enumerate(found) if b.tag == tag}
+        inside = _within(found, tops) if tops else set()
+        if marked := [c for c in content if c[1] in inside]:
+            content = marked
+            if tag == "article":
+                return "\n".join(t for t, _, _ in content)
+            break
+    filled = [i for i, (_, _, slot) in enumerate(content) if slot]
+    if not filled:
+        return ""
+    first = filled[0]
+    while first and found[content[first - 1][1]].tag in HEADINGS:  # a heading belongs to the text that follows it
+        first -= 1
+    return "\n".join(t for t, _, _ in content[first : filled[-1] + 1])
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The page's content, one run of text per line, without the template's texts (given by ``text_key``)."""
-    found, texts = parse(page)
-    return _content(found, [(t, b) for t, b in texts if not template or text_key(found[b], t) not in template])
+    """The page's content, one run of text per line. ``template`` holds the keys (see ``text_key``) of the site's own texts."""
+    return _content(*parse(page), template)
 
 
 def text_key(block: Block, text: str) -> int:
@@ -227,7 +241,7 @@ def _templates(rows: DataFrame) -> DataFrame:
     different = pages.groupBy("host", "article").agg(F.min(F.struct("places", "keys")).alias("page"))
     each = different.select("host", F.explode(F.arrays_zip("page.places", "page.keys")).alias("at"))
     counts = each.groupBy("host", F.col("at.places").alias("place"), F.col("at.keys").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    counts, _ = materialize(counts.filter(F.col("n") >= TEMPLATE_PAGES), "repeated-texts")
+    counts, _ = materialize(counts.filter("n > 1"), "repeated-texts")
     totals = counts.filter("key is null").select("host", "place", F.col("n").alias("pages"))
     fixed = counts.filter("key is not null").join(totals, ["host", "place"]).filter(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
     return materialize(fixed.groupBy("host").agg(F.collect_list("key").alias("template")), "templates")[0]

@@ -160,7 +160,6 @@ def test_benchmark_hits_of_repeated_and_null_ids(spark, monkeypatch):
 def test_packing_and_token_totals(docs, empty):
     path = default_tokenizer_path()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids = {i * 3: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(TEXTS)}
     rows = packing.pack(packing.token_pieces(docs, path, capacity=512), capacity=512).collect()
     whole, sequences = defaultdict(list), defaultdict(list)
@@ -178,7 +177,10 @@ def test_packing_and_token_totals(docs, empty):
     lengths = [len(x) for x in ids.values()]
     histogram = token_counts.length_histogram(token_counts.encoded_lengths(docs, path)).collect()
     assert {r.n_tokens: r.documents for r in histogram} == Counter(lengths)
-    for r in histogram:
+    asked = token_counts.length_histogram(token_counts.encoded_lengths(docs, path), limits=(3, 64, 10**6)).collect()
+    assert {r.n_tokens for r in asked} == {3, 64, 10**6, *lengths}
+    assert token_counts.length_histogram(token_counts.encoded_lengths(empty, path), limits=(64,)).count() == 0
+    for r in histogram + asked:
         kept = sum(min(n, r.n_tokens) for n in lengths)
         assert (r.tokens_kept, r.tokens_lost) == (kept, sum(lengths) - kept)
         assert r.documents_up_to == sum(n <= r.n_tokens for n in lengths)
@@ -193,6 +195,14 @@ def test_packing_plan_places_every_piece():
         assert sum((Counter({s: n * k for s, k in Counter(x).items()}) for n, x in plan), Counter()) == counts
 
 
+def test_repeated_passages_of_rows_with_equal_or_null_ids(spark):
+    passage = "".join(random.Random(1).choices("abcdefg ", k=500))
+    texts = [(1, "x"), (1, "before " + passage), (None, passage), (None, "short"), (2, None)]
+    got = repeats.without_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    rows = sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept)) for r in got)
+    assert rows == [(0, 5, b"short"), (0, 500, b""), (1, 1, b"x"), (1, 507, b"before "), (2, 0, b"")]
+
+
 def test_repeated_passages(docs, empty):
     data = {i * 3: (t or "").encode() for i, t in enumerate(TEXTS)}
     seen = Counter(b[i : i + 400] for b in data.values() for i in range(len(b) - 399))
@@ -262,6 +272,14 @@ def test_main_text_of_several_layouts_on_one_host(spark):
     expected = ["", "", "Not found", *(f"Story {i}" for i in range(6)), *(f"Item {i}" for i in range(9))]
     assert _page_texts(spark, [None, "", "<b>Not found</b>", *first, *second]) == expected
 
+
+def test_headings_that_articles_share_stay(spark):
+    parts = "<h1>Cake {0}</h1><p>Story {0}</p><h2>Ingredients</h2><p>List {0}</p><h2>Steps</h2><p>Bake {0}</p>"
+    expected = [f"Cake {i}\nStory {i}\nIngredients\nList {i}\nSteps\nBake {i}" for i in range(8)]
+    assert _page_texts(spark, [f"<article>{parts.format(i)}</article><p>Call us" for i in range(8)]) == expected
+    assert _page_texts(spark, [f"<p>Welcome</p><div>{parts.format(i)}</div><p>Call us" for i in range(8)]) == expected
+
+
 def _tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
     """Log10 probability of each text by context-tree weighting, node by node."""
     depth = lm_score.DEPTH
