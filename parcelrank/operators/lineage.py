@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelrank.sources.files import new_scratch_dir
 
 
+_watching: list[list[str]] = []
+
+
+@contextmanager
+def made_tables() -> Iterator[list[str]]:
+    """The folders that :func:`materialize` writes meanwhile, for a caller that removes them when nothing reads them any more."""
+    made: list[str] = []
+    _watching.append(made)
+    try:
+        yield made
+    finally:
+        _watching.pop()
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
     """Write ``df`` once to a fresh folder under the shared checkpoint directory and read it back.
 
@@ -17,6 +34,8 @@ def materialize(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
     nothing reads it any more).
     """
     path = new_scratch_dir(df.sparkSession, purpose)
+    for made in _watching:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path), path
 
