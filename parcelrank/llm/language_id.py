@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from parcelrank.llm.textblocks import blocks, flat_bytes
 
 BUCKETS = 4096
+PREDICT_BYTES = 1024 * 1024  # text whose trigrams are held at a time
 SAMPLE_PER_LANGUAGE = 500
-HELD_OUT = 1000
 UNKNOWN = "und"
 
 # ISO 639-1 codes by language family; a language that is not listed is a family of its own.
@@ -168,7 +168,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """One row per document: its id, ``lang_pred`` and ``score``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in blocks(batches):
+        for b in blocks(batches, block_bytes=PREDICT_BYTES):
             language, score = model.predict(b.column("text"))
             yield pa.record_batch(
                 [b.column("id"), pa.array(language, pa.string()), pa.array(score, pa.float64())], ["id", "lang_pred", "score"]
@@ -182,12 +182,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
 def least_certainty(held_out: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> float:
     """A certainty that texts in the model's languages practically never fall below.
 
-    It lies a little under the lowest certainty of labelled texts that the model
-    has not seen. Fewer than ``HELD_OUT`` of them prove nothing, which gives 0.
+    It lies under the lowest certainty of labelled texts that the model has not
+    seen, the further the fewer they are: a few texts prove next to nothing.
     """
     known = predict_languages(held_out.filter(F.col(lang_col).isNotNull()), model, text_col, id_col).filter("score > 0")
     lowest, n = known.agg(F.min("score"), F.count(F.lit(1))).first()
-    return max(0.0, 1 - 1.1 * (1 - lowest)) if n >= HELD_OUT else 0.0
+    return max(0.0, 1 - (1.1 + 100 / n) * (1 - lowest)) if n else 0.0
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", certainty: float = 0.0) -> DataFrame:
@@ -195,11 +195,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
     A model that has seen no labels rejects no text with letters.
     """
-    columns = docs.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in blocks(batches, text_col):
-            _, score = model.predict(b.column(text_col))
-            yield b.filter(pa.array([x > 0 and x >= certainty for x in score], pa.bool_()))
+    @F.arrow_udf("double")
+    def sureness(texts: pa.Array) -> pa.Array:
+        parts = blocks([pa.record_batch([texts], ["text"])], block_bytes=PREDICT_BYTES)
+        return pa.array([score for b in parts for score in model.predict(b.column("text"))[1]], pa.float64())
 
-    return docs.select(*columns).mapInArrow(run, docs.schema)
+    # Only texts go to Python and only numbers come back; the other columns stay where they are.
+    score = sureness(F.col(text_col))
+    return docs.filter((score > 0) & (score >= certainty))
