@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 4 * 1024 * 1024
+BLOCK_BYTES = 2 * 1024 * 1024
 
 # The six ASCII white-space characters as a regular expression; ``bytes.split()`` cuts at the same ones.
 ASCII_SPACE = r"[\x20\x09-\x0D]"
@@ -39,7 +39,7 @@ def blocks(
 class WordHashes(dict):
     """64-bit hash of each word, remembered for the frequent ones; emptied when it grows too large."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 200_000):
         super().__init__()
         self.most = most
 
