@@ -1,10 +1,12 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share templates. A text that most of the host's different pages
-repeat at the same place belongs to a template; the other texts fill its slots.
-A place is the chain of blocks around a text, with their names, and only pages that
-have the place are counted for it, so each layout of a host gets its own template.
-Pages with the same article count once, however many copies the host has.
+Pages of one host that keep their article in the same chain of blocks share a layout.
+Every page of a layout is aligned with up to three reference pages by simple tree
+matching: blocks match when their parents match, names agree and their order is kept,
+and the alignment with the most equal texts wins. A text of a reference page that more
+than half of the layout's other articles repeat is constant, so it belongs to the
+template; the other texts fill its slots. Pages with the same article count once,
+however many copies the host has.
 
 Articles share texts, too, such as the heading "Ingredients". So repetition alone
 removes nothing from a marked article, nor between two texts that differ from page
@@ -32,7 +34,9 @@ from pyspark.sql import functions as F
 from parcelrank.llm.textblocks import blocks
 from parcelrank.operators.lineage import materialize
 
-TEMPLATE_SHARE = 0.5  # text repeated at its place in more than this share of a host's different pages is template
+TEMPLATE_SHARE = 0.5  # a text that more than this share of a layout's other articles repeat is template
+REFERENCES = 3  # pages of a layout that all its pages are aligned with; several, as one may be odd
+LEVELS = 100  # blocks nested deeper than this count as children of the last level when pages are aligned
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
@@ -44,6 +48,7 @@ BLOCKS = frozenset(
     "html head body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul button".split()
 )
+INNER = frozenset("blockquote center dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split())  # parts of an article
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OUTSIDE = frozenset("head nav header footer aside menu dialog button".split())
 FORMS = frozenset("form fieldset".split())
@@ -64,17 +69,22 @@ WRAPPER_SHARE = {NAMED: 0.5, ADDED: 0.9}  # a block with more than this share of
 
 @dataclass(slots=True)
 class Block:
-    """A block element; ``parent`` is its number in page order and ``place`` a hash of the chain of blocks down to it."""
+    """A block element.
+
+    ``parent`` is the number of the block around it in page order, ``place`` a hash of
+    the chain of blocks down to it and ``texts_before`` counts the texts that precede it.
+    """
 
     tag: str
     parent: int
     place: int
     doubt: int
+    texts_before: int
 
 
 def parse(page: str | None) -> tuple[list[Block], list[tuple[str, int]]]:
     """The blocks of a page in page order, and its runs of text, each with the number of its block."""
-    found, texts, run = [Block("", 0, 0, CLEAR)], [], []
+    found, texts, run = [Block("", 0, 0, CLEAR, 0)], [], []
     stack = [("", 0)]
 
     def close_run() -> None:
@@ -104,7 +114,7 @@ def parse(page: str | None) -> tuple[list[Block], list[tuple[str, int]]]:
             doubt = _doubt(tag, names, any(t in ("article", "main") for t, _ in stack))
             parent = stack[-1][1]
             label = f"{found[parent].place} {tag} {re.sub(r'[0-9]+', '', names)}"  # numbers in names tell pages apart, not places
-            found.append(Block(tag, parent, _hash(label), doubt))
+            found.append(Block(tag, parent, _hash(label), doubt, len(texts)))
             if tag != "hr":
                 stack.append((tag, len(found) - 1))
     close_run()
@@ -188,8 +198,8 @@ def _within(found: list[Block], tops: set[int]) -> set[int]:
 
 
 def _content(found: list[Block], texts: list[tuple[str, int]], template: frozenset[int] = frozenset()) -> str:
-    """The texts of the page's article; without a marked article, from its first to its last text that is no template."""
-    slots = [not template or text_key(found[b], t) not in template for t, b in texts]
+    """The texts of the page's article, given the numbers of its template texts; without a marked article, from its first to its last text that is no template."""
+    slots = [i not in template for i in range(len(texts))]
     level = _judge(found, [text for text, slot in zip(texts, slots) if slot])
     content = [(t, b, slot) for (t, b), slot in zip(texts, slots) if level[b] == CLEAR]
     for tag in ("article", "main"):
@@ -210,50 +220,167 @@ def _content(found: list[Block], texts: list[tuple[str, int]], template: frozens
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The page's content, one run of text per line. ``template`` holds the keys (see ``text_key``) of the site's own texts."""
+    """The page's content, one run of text per line. ``template`` holds the numbers, in page order, of the site's own texts."""
     return _content(*parse(page), template)
 
 
-def text_key(block: Block, text: str) -> int:
-    """A 64-bit hash of a text and its place."""
-    return _hash(f"{block.place} {text}")
+def layout(found: list[Block], texts: list[tuple[str, int]]) -> int:
+    """The place of the block that holds most of the page's text directly or in paragraphs, headings, lists and tables."""
+    holder = [0] * len(found)
+    for i, b in enumerate(found):
+        holder[i] = holder[b.parent] if b.tag in INNER else i
+    size: dict[int, int] = {}
+    for text, b in texts:
+        place = found[holder[b]].place
+        size[place] = size.get(place, 0) + len(text)
+    return max(size, key=size.__getitem__, default=0)
+
+
+def tree_codes(found: list[Block], texts: list[tuple[str, int]]) -> list[int]:
+    """The page's tree in page order: a positive hash opens a block, zero closes it, a negative hash is a text."""
+    codes, path, node, done = [], [0], [0], 0
+
+    def go_to(block: int) -> None:
+        while path[-1] != block:
+            path.pop()
+            if codes[-1] > 0:
+                codes.pop()  # a block without text
+            else:
+                codes.append(0)
+
+    def add_texts(end: int) -> None:
+        for text, b in texts[done:end]:
+            go_to(node[b])
+            codes.append(-1 - (_hash(text) & (2**62 - 1)))
+
+    for i, b in enumerate(found[1:], 1):
+        add_texts(b.texts_before)
+        done = max(done, b.texts_before)
+        go_to(node[b.parent])
+        if len(path) > LEVELS:
+            node.append(path[-1])
+        else:
+            node.append(i)
+            path.append(i)
+            codes.append(1 + (b.place & (2**62 - 1)))
+    add_texts(len(texts))
+    go_to(0)
+    return codes
+
+
+def _shared_tree(codes: list[int], shared: set[int]) -> list[tuple]:
+    """The nodes that hold ``shared`` texts, as (hash of the whole node, name, numbers of its texts, child nodes)."""
+    path, number = [(0, [])], 0
+    for c in codes:
+        if c > 0:
+            path.append((c, []))
+        elif c < 0:
+            if c in shared:
+                path[-1][1].append((c, c, [number], []))
+            number += 1
+        else:
+            name, nodes = path.pop()
+            if nodes:
+                whole = hash((name, *(n[0] for n in nodes)))
+                path[-1][1].append((whole, name, [i for n in nodes for i in n[2]], nodes))
+    return path[0][1]
+
+
+def _match(a: list[tuple], b: list[tuple]) -> list[tuple[int, int]]:
+    """The most pairs of equal texts that an alignment of two lists of sibling nodes can have."""
+    shorter = min(len(a), len(b))
+    # Equal nodes at either end match each other in some best alignment.
+    lo = next((i for i in range(shorter) if a[i][0] != b[i][0]), shorter)
+    hi = next((i for i in range(shorter - lo) if a[-1 - i][0] != b[-1 - i][0]), shorter - lo)
+    ends = zip(a[:lo] + a[len(a) - hi :], b[:lo] + b[len(b) - hi :])
+    pairs = [pair for x, y in ends for pair in zip(x[2], y[2])]
+    a, b = a[lo : len(a) - hi], b[lo : len(b) - hi]
+    if not a or not b:
+        return pairs
+    best: list[tuple] = [(0, None)] * (len(b) + 1)  # for each start of b: number of pairs, and the chain of matched nodes
+    for x in a:
+        row: list[tuple] = [(0, None)]
+        for j, y in enumerate(b):
+            cell = best[j + 1] if best[j + 1][0] >= row[j][0] else row[j]
+            if x[1] == y[1]:
+                inner = list(zip(x[2], y[2])) if x[0] == y[0] else _match(x[3], y[3])
+                if best[j][0] + len(inner) > cell[0]:
+                    cell = (best[j][0] + len(inner), (inner, best[j][1]))
+            row.append(cell)
+        best = row
+    chain = best[-1][1]
+    while chain:
+        pairs += chain[0]
+        chain = chain[1]
+    return pairs
+
+
+def match_trees(page: list[int], reference: list[int]) -> list[tuple[int, int]]:
+    """Numbers of the equal texts that simple tree matching aligns in two pages (see ``tree_codes``).
+
+    Only texts that both pages have can be constant, so the others are left out first.
+    """
+    shared = {c for c in page if c < 0}.intersection(reference)
+    return _match(_shared_tree(page, shared), _shared_tree(reference, shared))
+
+
+TREES = "host string, version bigint, layout bigint, article bigint, tree array<bigint>"
+MATCHES = "host string, version bigint, layout bigint, article bigint, texts array<int>, nodes array<bigint>"
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page its host, a hash of its article, and the places of its texts with the texts' keys (null for the place itself)."""
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page its layout, a hash of its article, and its tree."""
     for b in blocks(batches, "html"):
-        articles, places, keys = [], [], []
-        for page in b.column("html").to_pylist():
-            found, texts = parse(page)
-            seen = sorted({(found[i].place, text_key(found[i], t)) for t, i in texts})
-            here = sorted({p for p, _ in seen})
-            articles.append(_hash(_content(found, texts)))
-            places.append([p for p, _ in seen] + here)
-            keys.append([k for _, k in seen] + [None] * len(here))
-        lists = [pa.array(x, pa.list_(pa.int64())) for x in (places, keys)]
-        yield pa.record_batch([b.column("host"), pa.array(articles, pa.int64()), *lists], ["host", "article", "places", "keys"])
+        parsed = [parse(page) for page in b.column("html").to_pylist()]
+        columns = [pa.array([f(*p) for p in parsed], pa.int64()) for f in (layout, lambda *p: _hash(_content(*p)))]
+        trees = pa.array([tree_codes(*p) for p in parsed], pa.list_(pa.int64()))
+        yield pa.record_batch([b.column("host"), b.column("version"), *columns, trees], ["host", "version", "layout", "article", "tree"])
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page the texts that it has in common with its layout's reference pages, and the numbers of these nodes."""
+    for b in batches:
+        texts, nodes = [], []
+        for tree, references in zip(b.column("tree"), b.column("references")):
+            tree = tree.as_py()
+            found = [(i, r["part"] << 32 | j) for r in references.as_py() for i, j in match_trees(tree, r["tree"])]
+            texts.append([i for i, _ in found])
+            nodes.append([n for _, n in found])
+        same = [b.column(c) for c in ("host", "version", "layout", "article")]
+        lists = [pa.array(texts, pa.list_(pa.int32())), pa.array(nodes, pa.list_(pa.int64()))]
+        yield pa.record_batch([*same, *lists], ["host", "version", "layout", "article", "texts", "nodes"])
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """The keys of each host's template texts."""
-    pages = rows.filter("length(html) > 0").select("host", "html")
-    pages = pages.mapInArrow(_places, "host string, article bigint, places array<bigint>, keys array<bigint>")
-    different = pages.groupBy("host", "article").agg(F.min(F.struct("places", "keys")).alias("page"))
-    each = different.select("host", F.explode(F.arrays_zip("page.places", "page.keys")).alias("at"))
-    counts = each.groupBy("host", F.col("at.places").alias("place"), F.col("at.keys").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    counts, _ = materialize(counts.filter("n > 1"), "repeated-texts")
-    totals = counts.filter("key is null").select("host", "place", F.col("n").alias("pages"))
-    fixed = counts.filter("key is not null").join(totals, ["host", "place"]).filter(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
-    return materialize(fixed.groupBy("host").agg(F.collect_list("key").alias("template")), "templates")[0]
+    """The numbers of the template texts of each different page that has any."""
+    kind = ["host", "layout"]
+    trees = rows.filter("length(html) > 0").select("host", "version", "html").mapInArrow(_trees, TREES)
+    trees = trees.groupBy("host", "version").agg(F.min(F.struct("layout", "article", "tree")).alias("page"))
+    trees, _ = materialize(trees.select("host", "version", "page.*"), "page-trees")
+    part = F.pmod("article", F.lit(REFERENCES)).alias("part")
+    references = trees.groupBy(*kind, part).agg(F.min(F.struct("article", "version", "tree"))["tree"].alias("tree"))
+    references = references.groupBy(*kind).agg(F.collect_list(F.struct("part", "tree")).alias("references"))
+    matches, _ = materialize(trees.join(references, kind).mapInArrow(_matches, MATCHES), "page-matches")
+
+    articles = matches.groupBy(*kind).agg(F.count_distinct("article").alias("articles"))
+    repeats = matches.select(*kind, "article", F.explode("nodes").alias("node")).groupBy(*kind, "node")
+    repeats = repeats.agg(F.count_distinct("article").alias("n")).filter("n > 1")
+    # A reference page matches itself, so it counts on neither side.
+    constant = repeats.join(articles, kind).filter(F.col("n") - 1 > TEMPLATE_SHARE * (F.col("articles") - 1))
+    constant = constant.groupBy(*kind).agg(F.collect_list("node").alias("constant"))
+    both = F.filter(F.arrays_zip("texts", "nodes"), lambda x: F.array_contains("constant", x["nodes"]))
+    return matches.join(constant, kind).select("host", "version", F.array_distinct(both["texts"]).alias("template")).filter("size(template) > 0")
 
 
 def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url and ``text`` (empty if there is none).
 
     Null pages are empty. Pages without a host in their url share their templates.
+    Repeated rows and rows with equal or null ids are each returned with their own text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(page_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
+    rows = rows.withColumn("version", F.xxhash64("html"))  # tells the different pages of a host apart
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "html"):
@@ -261,5 +388,5 @@ def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str
             yield pa.record_batch([b.column("page"), b.column("url"), pa.array(text, pa.string())], ["page", "url", "text"])
 
     page_type = rows.schema["page"].dataType.simpleString()
-    out = rows.join(_templates(rows), "host", "left").mapInArrow(extract, f"page {page_type}, url string, text string")
+    out = rows.join(_templates(rows), ["host", "version"], "left").mapInArrow(extract, f"page {page_type}, url string, text string")
     return out.withColumnRenamed("page", page_col).withColumnRenamed("url", url_col)
