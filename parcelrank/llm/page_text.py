@@ -324,8 +324,21 @@ def match_trees(page: list[int], reference: list[int]) -> list[tuple[int, int]]:
     return _match(_shared_tree(page, shared), _shared_tree(reference, shared))
 
 
-TREES = "host string, version bigint, layout bigint, article bigint, tree array<bigint>"
-MATCHES = "host string, version bigint, layout bigint, article bigint, texts array<int>, nodes array<bigint>"
+def constant_tree(codes: list[int], constant: set[int]) -> list[int]:
+    """The tree without the texts whose numbers are not in ``constant``, nor blocks that held only such texts."""
+    out, number = [], 0
+    for c in codes:
+        if c > 0:
+            out.append(c)
+        elif c < 0:
+            if number in constant:
+                out.append(c)
+            number += 1
+        elif out[-1] > 0:
+            out.pop()
+        else:
+            out.append(0)
+    return out
 
 
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,42 +347,65 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsed = [parse(page) for page in b.column("html").to_pylist()]
         columns = [pa.array([f(*p) for p in parsed], pa.int64()) for f in (layout, lambda *p: _hash(_content(*p)))]
         trees = pa.array([tree_codes(*p) for p in parsed], pa.list_(pa.int64()))
-        yield pa.record_batch([b.column("host"), b.column("version"), *columns, trees], ["host", "version", "layout", "article", "tree"])
+        yield pa.record_batch([b.column("host"), *columns, trees], ["host", "layout", "article", "tree"])
 
 
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page the texts that it has in common with its layout's reference pages, and the numbers of these nodes."""
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page the nodes of its layout's reference pages that it repeats."""
     for b in batches:
-        texts, nodes = [], []
+        nodes = []
         for tree, references in zip(b.column("tree"), b.column("references")):
             tree = tree.as_py()
-            found = [(i, r["part"] << 32 | j) for r in references.as_py() for i, j in match_trees(tree, r["tree"])]
-            texts.append([i for i, _ in found])
-            nodes.append([n for _, n in found])
-        same = [b.column(c) for c in ("host", "version", "layout", "article")]
-        lists = [pa.array(texts, pa.list_(pa.int32())), pa.array(nodes, pa.list_(pa.int64()))]
-        yield pa.record_batch([*same, *lists], ["host", "version", "layout", "article", "texts", "nodes"])
+            nodes.append([r["part"] << 32 | j for r in references.as_py() for _, j in match_trees(tree, r["tree"])])
+        same = [b.column(c) for c in ("host", "layout", "article")]
+        yield pa.record_batch([*same, pa.array(nodes, pa.list_(pa.int64()))], ["host", "layout", "article", "nodes"])
+
+
+def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The constant parts of each layout's reference pages."""
+    for b in batches:
+        wrappers = []
+        for references, constant in zip(b.column("references").to_pylist(), b.column("constant").to_pylist()):
+            parts = [(r["tree"], {n & (2**32 - 1) for n in constant if n >> 32 == r["part"]}) for r in references]
+            wrappers.append([constant_tree(tree, numbers) for tree, numbers in parts if numbers])
+        trees = pa.array(wrappers, pa.list_(pa.list_(pa.int64())))
+        yield pa.record_batch([b.column("host"), b.column("layout"), trees], ["host", "layout", "trees"])
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """The numbers of the template texts of each different page that has any."""
+    """For each host the layouts that have constant texts, with the trees of these texts."""
     kind = ["host", "layout"]
-    trees = rows.filter("length(html) > 0").select("host", "version", "html").mapInArrow(_trees, TREES)
-    trees = trees.groupBy("host", "version").agg(F.min(F.struct("layout", "article", "tree")).alias("page"))
-    trees, _ = materialize(trees.select("host", "version", "page.*"), "page-trees")
+    pages = rows.filter("length(html) > 0").select("host", "html")
+    trees = pages.mapInArrow(_trees, "host string, layout bigint, article bigint, tree array<bigint>")
+    # Pages with the same article count once.
+    trees, _ = materialize(trees.groupBy(*kind, "article").agg(F.min("tree").alias("tree")), "page-trees")
     part = F.pmod("article", F.lit(REFERENCES)).alias("part")
-    references = trees.groupBy(*kind, part).agg(F.min(F.struct("article", "version", "tree"))["tree"].alias("tree"))
+    references = trees.groupBy(*kind, part).agg(F.min(F.struct("article", "tree"))["tree"].alias("tree"))
     references = references.groupBy(*kind).agg(F.collect_list(F.struct("part", "tree")).alias("references"))
-    matches, _ = materialize(trees.join(references, kind).mapInArrow(_matches, MATCHES), "page-matches")
 
-    articles = matches.groupBy(*kind).agg(F.count_distinct("article").alias("articles"))
-    repeats = matches.select(*kind, "article", F.explode("nodes").alias("node")).groupBy(*kind, "node")
-    repeats = repeats.agg(F.count_distinct("article").alias("n")).filter("n > 1")
-    # A reference page matches itself, so it counts on neither side.
+    repeats = trees.join(references, kind).mapInArrow(_repeats, "host string, layout bigint, article bigint, nodes array<bigint>")
+    repeats = repeats.select(*kind, F.explode("nodes").alias("node")).groupBy(*kind, "node").agg(F.count(F.lit(1)).alias("n"))
+    articles = trees.groupBy(*kind).agg(F.count(F.lit(1)).alias("articles"))
+    # A reference page repeats itself, so it counts on neither side.
     constant = repeats.join(articles, kind).filter(F.col("n") - 1 > TEMPLATE_SHARE * (F.col("articles") - 1))
     constant = constant.groupBy(*kind).agg(F.collect_list("node").alias("constant"))
-    both = F.filter(F.arrays_zip("texts", "nodes"), lambda x: F.array_contains("constant", x["nodes"]))
-    return matches.join(constant, kind).select("host", "version", F.array_distinct(both["texts"]).alias("template")).filter("size(template) > 0")
+    wrappers = references.join(constant, kind).mapInArrow(_wrappers, "host string, layout bigint, trees array<array<bigint>>")
+    return materialize(wrappers.groupBy("host").agg(F.collect_list(F.struct("layout", "trees")).alias("template")), "templates")[0]
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page, once the parts that match its layout's template are known."""
+    for b in blocks(batches, "html"):
+        templates: dict[str, dict[int, list[list[int]]]] = {}
+        out = []
+        for i, (host, page) in enumerate(zip(b.column("host").to_pylist(), b.column("html").to_pylist())):
+            if host not in templates:
+                templates[host] = {t["layout"]: t["trees"] for t in b.column("template")[i].as_py() or ()}
+            found, texts = parse(page)
+            trees = templates[host] and templates[host].get(layout(found, texts))
+            codes = tree_codes(found, texts) if trees else []
+            out.append(_content(found, texts, frozenset(n for tree in trees or () for n, _ in match_trees(codes, tree))))
+        yield pa.record_batch([b.column("page"), b.column("url"), pa.array(out, pa.string())], ["page", "url", "text"])
 
 
 def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -380,13 +416,6 @@ def extract_main_text(pages: DataFrame, page_col: str = "page_id", url_col: str
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(page_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    rows = rows.withColumn("version", F.xxhash64("html"))  # tells the different pages of a host apart
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in blocks(batches, "html"):
-            text = [main_text(page, frozenset(t or ())) for page, t in zip(*(b.column(c).to_pylist() for c in ("html", "template")))]
-            yield pa.record_batch([b.column("page"), b.column("url"), pa.array(text, pa.string())], ["page", "url", "text"])
-
     page_type = rows.schema["page"].dataType.simpleString()
-    out = rows.join(_templates(rows), ["host", "version"], "left").mapInArrow(extract, f"page {page_type}, url string, text string")
+    out = rows.join(_templates(rows), "host", "left").mapInArrow(_extract, f"page {page_type}, url string, text string")
     return out.withColumnRenamed("page", page_col).withColumnRenamed("url", url_col)

@@ -86,3 +86,9 @@ def test_repeated_rows_and_null_ids_keep_their_own_texts(spark):
     pages = [(1, "<p>Home<p>a"), (1, "<p>Home<p>a"), (1, "<p>Home<p>b"), (None, "<p>Home<p>c"), (None, None)]
     assert _texts(spark, pages) == sorted([(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "")], key=str)
     assert _texts(spark, []) == []
+
+
+def test_constant_tree_keeps_only_given_texts():
+    page = "<div><p>Home</p><p>a</p></div><section><p>b</p></section>"
+    kept = page_text.tree_codes(*page_text.parse("<div><p>Home</p></div>"))
+    assert page_text.constant_tree(page_text.tree_codes(*page_text.parse(page)), {0}) == kept
