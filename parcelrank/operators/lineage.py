@@ -25,18 +25,18 @@ def made_tables() -> Iterator[list[str]]:
         _watching.pop()
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+def materialize(df: DataFrame, purpose: str = "stage", **options: str) -> tuple[DataFrame, str]:
     """Write ``df`` once to a fresh folder under the shared checkpoint directory and read it back.
 
     The plan runs once; the returned DataFrame reads the saved files, so a
     lost executor re-reads them instead of re-running the whole lineage.
     Returns the DataFrame and the folder (which the caller may remove once
-    nothing reads it any more).
+    nothing reads it any more). ``options`` are passed to the Parquet writer.
     """
     path = new_scratch_dir(df.sparkSession, purpose)
     for made in _watching:
         made.append(path)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path), path
 
 
