@@ -29,7 +29,8 @@ DEPTH = 5
 TOP = 3  # contexts of this depth and deeper are mixed where they lie, shorter ones from one small table
 PART_BYTES = 16 * 1024 * 1024
 EDGE = b"\xff"  # never part of UTF-8: stands before and after each text
-WORD, GRAM = 0, 1
+WORD_BIT = np.int64(-(2**63))  # set in the keys of words, so that they are negative; those of grams are not
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}  # sorted keys are stored as differences
 LN2, LN10 = np.log(2.0), np.log(10.0)
 
 
@@ -48,10 +49,10 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's words and its end (an empty word), and the index of each text's first."""
+    """Keys of each text's words and its end (an empty word), and the index of each text's first."""
     cut = [[*t.split(), b""] for t in texts]
     sizes = np.array([len(w) for w in cut])
-    return hashes.of([w for words in cut for w in words]).view(np.int64), np.cumsum(sizes) - sizes
+    return hashes.of([w for words in cut for w in words]).view(np.int64) | WORD_BIT, np.cumsum(sizes) - sizes
 
 
 def _lower(column) -> list[bytes]:
@@ -60,21 +61,17 @@ def _lower(column) -> list[bytes]:
 
 def _ask(table: pa.Table) -> pa.Table:
     """The distinct words and grams of one part with their counts in its training texts."""
-    hashes, found = WordHashes(), {WORD: [], GRAM: []}
+    hashes, found = WordHashes(), []
     for b in blocks(table.to_batches()):
         texts, learn = _lower(b.column("text")), b.column("learn").to_numpy(zero_copy_only=False)
         for counted in (True, False):
             if part := [t for t, known in zip(texts, learn) if known == counted]:
-                for kind, keys in ((WORD, _words(part, hashes)[0]), (GRAM, _grams(part)[0])):
+                for keys in (_words(part, hashes)[0], _grams(part)[0]):
                     distinct, n = np.unique(keys, return_counts=True)
-                    found[kind].append((distinct, n * counted))
-    out = []
-    for kind, parts in found.items():
-        keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        n = np.bincount(inverse, weights=np.concatenate([n for _, n in parts])).astype(np.int64)
-        part = pa.array(np.full(len(keys), table["part"][0].as_py(), np.int32))
-        out.append(pa.table([part, pa.array(np.full(len(keys), kind, np.int32)), keys, n], ["part", "kind", "key", "n"]))
-    return pa.concat_tables(out)
+                    found.append((distinct, n * counted))
+    keys, inverse = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    n = np.bincount(inverse, weights=np.concatenate([n for _, n in found])).astype(np.int64)
+    return pa.table([np.full(len(keys), table["part"][0].as_py(), np.int32), keys, n], ["part", "key", "n"])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -202,29 +199,22 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
         F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int").alias("part"),
     )
-    asked, _ = materialize(texts.groupBy("part").applyInArrow(_ask, "part int, kind int, key bigint, n bigint"), "asked")
-    totals, _ = materialize(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    words = totals.filter(F.col("kind") == WORD)
+    asked, _ = materialize(texts.groupBy("part").applyInArrow(_ask, "part int, key bigint, n bigint"), "asked", **COMPACT)
+    totals, _ = materialize(asked.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts", **COMPACT)
+    words = totals.filter("key < 0")
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = words.select("kind", "key", F.col("n").cast("float").alias("value")).unionByName(
-        _gram_scores(totals.filter(F.col("kind") == GRAM).select("key", "n")).select(F.lit(GRAM).alias("kind"), "key", "value")
-    )
-    answers = asked.select("part", "kind", "key").join(values, ["kind", "key"])
+    values = words.select("key", F.col("n").cast("float").alias("value")).unionByName(_gram_scores(totals.filter("key >= 0")))
+    answers = asked.select("part", "key").join(values, "key")
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
-        kinds, keys, value = (right[c].to_numpy() for c in ("kind", "key", "value"))
-        value = value.astype(np.float64)
-        known = {}
-        for kind in (WORD, GRAM):
-            mine = kinds == kind
-            known[kind] = pd.Index(keys[mine]), value[mine]
+        known, value = pd.Index(right["key"].to_numpy()), right["value"].to_numpy().astype(np.float64)
         hashes, out = WordHashes(), []
         for b in blocks(left.to_batches()):
             texts = _lower(b.column("text"))
             word, word_starts = _words(texts, hashes)
-            count = known[WORD][1][known[WORD][0].get_indexer(word)]
+            count = value[known.get_indexer(word)]
             gram, gram_starts = _grams(texts)
-            model = np.add.reduceat(known[GRAM][1][known[GRAM][0].get_indexer(gram)], gram_starts)
+            model = np.add.reduceat(value[known.get_indexer(gram)], gram_starts)
             base = np.log10((count + 0.5) / (n_all + 0.5 * (distinct + 1)))
             size = np.array([max(len(t), 1) for t in texts])
             out.append(
