@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelrank.llm.textblocks import WordHashes, blocks
+from parcelrank.llm.textblocks import blocks, mix
 from parcelrank.operators.lineage import materialize
 
 DEPTH = 5
@@ -31,6 +31,10 @@ PART_BYTES = 16 * 1024 * 1024
 EDGE = b"\xff"  # never part of UTF-8: stands before and after each text
 WORD_BIT = np.int64(-(2**63))  # set in the keys of words, so that they are negative; those of grams are not
 COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}  # sorted keys are stored as differences
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
+BYTE_VALUES = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
+BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0  # white space adds nothing to the word before it
 LN2, LN10 = np.log(2.0), np.log(10.0)
 
 
@@ -48,11 +52,18 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], np.cumsum(sizes) - sizes
 
 
-def _words(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each text's words and its end (an empty word), and the index of each text's first."""
-    cut = [[*t.split(), b""] for t in texts]
-    sizes = np.array([len(w) for w in cut])
-    return hashes.of([w for words in cut for w in words]).view(np.int64) | WORD_BIT, np.cumsum(sizes) - sizes
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each text's words and its end (the word ``EDGE``), and the index of each text's first.
+
+    A word's key is the polynomial of its bytes' random values, modulo 2^64.
+    """
+    flat = np.frombuffer(b"".join(t + b" " + EDGE + b" " for t in texts), np.uint8)
+    space = (flat == 32) | ((flat >= 9) & (flat <= 13))
+    first = np.flatnonzero(~space & np.append(True, space[:-1]))
+    power, inverse = (np.multiply.accumulate(np.append(np.uint64(1), np.full(len(flat) - 1, x))) for x in (BASE, BASE_INVERSE))
+    keys = mix(np.add.reduceat(BYTE_VALUES[flat] * power, first) * inverse[first])
+    ends = np.flatnonzero(flat[first] == EDGE[0])
+    return keys.view(np.int64) | WORD_BIT, np.append(0, ends[:-1] + 1)
 
 
 def _lower(column) -> list[bytes]:
@@ -61,12 +72,12 @@ def _lower(column) -> list[bytes]:
 
 def _ask(table: pa.Table) -> pa.Table:
     """The distinct words and grams of one part with their counts in its training texts."""
-    hashes, found = WordHashes(), []
+    found = []
     for b in blocks(table.to_batches()):
         texts, learn = _lower(b.column("text")), b.column("learn").to_numpy(zero_copy_only=False)
         for counted in (True, False):
             if part := [t for t, known in zip(texts, learn) if known == counted]:
-                for keys in (_words(part, hashes)[0], _grams(part)[0]):
+                for keys in (_words(part)[0], _grams(part)[0]):
                     distinct, n = np.unique(keys, return_counts=True)
                     found.append((distinct, n * counted))
     keys, inverse = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
@@ -208,10 +219,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
         known, value = pd.Index(right["key"].to_numpy()), right["value"].to_numpy().astype(np.float64)
-        hashes, out = WordHashes(), []
+        out = []
         for b in blocks(left.to_batches()):
             texts = _lower(b.column("text"))
-            word, word_starts = _words(texts, hashes)
+            word, word_starts = _words(texts)
             count = value[known.get_indexer(word)]
             gram, gram_starts = _grams(texts)
             model = np.add.reduceat(value[known.get_indexer(gram)], gram_starts)
