@@ -20,6 +20,7 @@ from parcelrank.operators.lineage import materialize
 EDITS = 2
 MIN_LENGTH = 10
 LONG = 64
+NAMES_PER_TASK = 2000
 
 
 def remainders(name: str) -> Column:
@@ -61,6 +62,29 @@ def parts(name: str, own: bool) -> Column:
     return keys(size) if own else F.flatten(F.transform(F.sequence(size - EDITS, size + EDITS), keys))
 
 
+def possible_pairs(spelled: DataFrame) -> DataFrame:
+    """(``id``, ``other``), ``id`` < ``other``, of all spellings in ``lower`` that may be within two edits.
+
+    A name has hundreds of keys, which Spark does not foresee from the size of
+    the names. So the joins on keys ask for a sort-merge join: a broadcast would
+    bring all keys to the driver.
+    """
+    digits = F.regexp_replace("lower", "[^0-9]", "")
+
+    def keyed(where: Column, keys: Column) -> DataFrame:
+        rows = spelled.filter(where).select("id", digits.alias("digits"), F.explode(F.array_distinct(keys)).alias("key"))
+        return rows.select("id", F.xxhash64("key", "digits").alias("key"))
+
+    def met(left: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.withColumnRenamed("id", "other")
+        return left.hint("merge").join(right.hint("merge"), "key").filter("id <> other").select("id", "other")
+
+    short, _ = materialize(keyed(F.length("lower") <= LONG + EDITS, remainders("lower")), "name-keys")
+    long = F.length("lower") > LONG
+    pairs = met(short, short).filter("id < other").unionByName(met(keyed(long, parts("lower", True)), keyed(long, parts("lower", False))))
+    return pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+
+
 def similar_names(contacts_prepared: DataFrame) -> DataFrame:
     """Every pair of manager names of at least ten characters that differ by at most two edits once in lower case.
 
@@ -71,20 +95,11 @@ def similar_names(contacts_prepared: DataFrame) -> DataFrame:
     names = held.groupBy("manager").agg(F.count("registrationid").alias("registrations"))
     names = names.withColumn("lower", F.lower("manager")).filter(F.length("lower") >= MIN_LENGTH)
     names, _ = materialize(names, "manager-names")
-    spelled, _ = materialize(names.select("lower").distinct().withColumn("id", F.monotonically_increasing_id()), "spellings")
-
-    digits = F.regexp_replace("lower", "[^0-9]", "")
-
-    def keyed(where: Column, keys: Column) -> DataFrame:
-        rows = spelled.filter(where).select("id", digits.alias("digits"), F.explode(F.array_distinct(keys)).alias("key"))
-        return rows.select("id", F.xxhash64("key", "digits").alias("key"))
-
-    short = keyed(F.length("lower") <= LONG + EDITS, remainders("lower"))
-    long = F.length("lower") > LONG
-    met = short.join(short.withColumnRenamed("id", "other"), "key").unionByName(
-        keyed(long, parts("lower", True)).join(keyed(long, parts("lower", False)).withColumnRenamed("id", "other"), "key")
-    )
-    met = met.filter("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    # Dealt out by number of names: the files of so small a table would leave all their keys to a few tasks.
+    tasks = names.count() // NAMES_PER_TASK + 1
+    spelled = names.select("lower").distinct().withColumn("id", F.monotonically_increasing_id())
+    spelled, _ = materialize(spelled, "spellings")
+    met, _ = materialize(possible_pairs(spelled.repartition(tasks)), "possible-pairs")
     left = spelled.withColumnRenamed("lower", "lower_a")
     right = spelled.select(F.col("lower").alias("lower_b"), F.col("id").alias("other"))
     near = met.join(left, "id").join(right, "other").select("lower_a", "lower_b", F.levenshtein("lower_a", "lower_b", EDITS).alias("edits"))

@@ -6,7 +6,7 @@ import random
 
 from parcelrank.operators.expansion import zip_expansion
 from parcelrank.operators.regions import load_regions
-from parcelrank.operators.similar_names import similar_names
+from parcelrank.operators.similar_names import possible_pairs, similar_names
 from parcelrank.plans.job import ScoringJob
 
 
@@ -60,3 +60,11 @@ def test_similar_names_equal_comparing_all_pairs(spark):
                 ra, rb = ({r for n, r in contacts if n == name and r} for name in (a, b))
                 expected.add((a, b, _edits(x, y), len(ra), len(rb), len(ra | rb)))
     assert got == expected and len(expected) > 60
+
+
+def test_keys_of_names_are_not_broadcast(spark):
+    # Few names, made up for the test, are small enough for a broadcast; their keys are not.
+    names = spark.createDataFrame([(1, "elm street homes"), (2, "elm street home"), (3, "oak street homes"), (4, "x" * 70)], "id bigint, lower string")
+    pairs = possible_pairs(names)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert (1, 2) in {tuple(r) for r in pairs.collect()}
