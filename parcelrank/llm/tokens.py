@@ -23,12 +23,16 @@ def default_tokenizer_path() -> str:
 
 
 class PieceIds:
-    """Tokenizes texts; remembers the ids of each piece and forgets them all when it holds too many."""
+    """Tokenizes texts; remembers the ids of each piece. When it holds too many, it keeps those that have come again.
 
-    def __init__(self, tokenizer_path: str, most: int = 1_500_000):
+    Most pieces of a corpus occur once, and a worker keeps what it holds while it does other work.
+    """
+
+    def __init__(self, tokenizer_path: str, most: int = 400_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.ids: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()
         self.most = most
 
     def of(self, texts: list[str | None]) -> list[bytes]:
@@ -39,8 +43,11 @@ class PieceIds:
         """
         cut = [(t or "").encode().lower().split() for t in texts]
         if len(self.ids) > self.most:
-            self.ids.clear()
-        new = list(set().union(*cut).difference(self.ids))
+            kept = self.again if len(self.again) < self.most // 2 else ()
+            self.ids, self.again = {p: self.ids[p] for p in kept}, set()
+        pieces = set().union(*cut)
+        new = list(pieces.difference(self.ids))
+        self.again |= pieces.difference(new)
         self.tokenizer.encode_special_tokens = True  # what is no special token in its text is none in lower case either
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
         self.ids.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
