@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,25 +172,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = SIZE_GROUPS)
     rows are packed as often as they occur; an empty input gives an empty result.
     """
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for b in batches:
-            length = b.column("length").to_numpy().astype(np.int64)
-            order = np.argsort(length, kind="stable")
-            ranked = length[order]
-            begins = np.searchsorted(ranked, ranked)
-            nth = np.empty(len(length), np.int64)
-            nth[order] = np.arange(len(length)) - begins + seen[ranked]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.record_batch(
-                [*b.columns, pa.array(np.full(len(length), task, np.int32)), pa.array(nth)], [*b.schema.names, "_task", "_nth"]
-            )
-
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered, _ = materialize(pieces.mapInArrow(number, f"{columns}, _task int, _nth bigint"), "numbered-pieces")
-    per_task = numbered.groupBy("length", "_task").agg(F.count(F.lit(1)).alias("n"))
+    # Sorted by length, the pieces of each length have consecutive row numbers within a task. Numbering them in Python
+    # would take a second worker per task beside the one that makes the pieces.
+    row = F.monotonically_increasing_id()
+    numbered, _ = materialize(
+        pieces.sortWithinPartitions("length").withColumns({"_task": F.spark_partition_id(), "_row": row}), "numbered-pieces"
+    )
+    per_task = numbered.groupBy("length", "_task").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first"))
     before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_task.select("length", "_task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_base"))
+    base = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")
+    bases = per_task.select("length", "_task", base.alias("_base"))
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = _places(packing_plan(counts, capacity, groups))
 
@@ -200,15 +191,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = SIZE_GROUPS)
         keys = places["length"] * span + places["first"]
         for b in batches:
             length = b.column("length").to_numpy().astype(np.int64)
-            nth = b.column("_nth").to_numpy() + b.column("_base").to_numpy()
+            nth = b.column("_row").to_numpy() + b.column("_base").to_numpy()
             i = np.searchsorted(keys, length * span + nth, side="right") - 1
             within = nth - places["first"][i]
             sequence = places["sequence"][i] + within // places["each"][i]
             offset = places["offset"][i] + within % places["each"][i] * length
-            kept = [c for c in b.schema.names if c not in ("_task", "_nth", "_base")]
+            kept = [c for c in b.schema.names if c not in ("_row", "_base")]
             yield pa.record_batch(
                 [*(b.column(c) for c in kept), pa.array(sequence), pa.array(offset)], [*kept, "sequence_id", "offset"]
             )
 
-    based = numbered.join(bases, ["length", "_task"]).select(*pieces.columns, "_nth", "_base")
+    based = numbered.join(bases, ["length", "_task"]).select(*pieces.columns, "_row", "_base")
     return based.mapInArrow(place, f"{columns}, sequence_id bigint, offset bigint")

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from parcelrank.llm import decontaminate, exact_dedup, language_id, lm_score, near_dedup, packing, page_text, repeats, token_counts, warc
 from parcelrank.llm.tokens import default_tokenizer_path
+from parcelrank.operators.lineage import materialize
 from parcelrank.sources.files import new_scratch_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, n long, length string, id string, words string, spans int"
@@ -186,6 +187,14 @@ def test_packing_and_token_totals(docs, empty):
         assert r.documents_up_to == sum(n <= r.n_tokens for n in lengths)
 
 
+def test_packing_makes_and_numbers_pieces_with_one_python_worker_per_task(docs, monkeypatch):
+    written = []
+    monkeypatch.setattr(packing, "materialize", lambda df, purpose: written.append(df) or materialize(df, purpose))
+    packing.pack(packing.token_pieces(docs, default_tokenizer_path()))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_packing_plan_places_every_piece():
     rng = random.Random(3)
     for _ in range(20):
